@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from royalty_mart.functions import norm_code, share_of
+from royalty_mart.functions import display_name, norm_code, share_of
 from royalty_mart.plans.facts import fact_payout_from, fact_reservation_from
 from royalty_mart.plans.staging import build_stg_report_process
 from royalty_mart.schemas import MONEY_SUM
@@ -226,6 +226,60 @@ def build_deceased_holders_paid(fact: DataFrame, dim_holder: DataFrame) -> DataF
         _sum("amount_distributed", "paid"), _lines(), F.min("death_date").alias("death_date"))
 
 
+def build_payout_star_export(fact: DataFrame, dim_process: DataFrame, dim_work: DataFrame,
+                             dim_holder: DataFrame, dim_society: DataFrame,
+                             dim_country: DataFrame, dim_production: DataFrame) -> DataFrame:
+    """The payout fact with labels from six dimensions (optional, multiplying matches).
+
+    The fact is narrowed to the exported columns first and each dimension to
+    its key and label, so every join shuffles as little as possible; the
+    small code dimensions are broadcast by AQE from their measured size.
+    """
+    f = fact.select("load_year", "process_key", "ice_work_key", "ice_ip_base_key",
+                    "amount_distributed", "society_code", "country_of_use_code",
+                    "production_key")
+    p = dim_process.select(F.col("process_key").alias("p_key"), "phase")
+    w = dim_work.select(F.col("ice_work_key").alias("w_key"), "work_label")
+    h = dim_holder.select(F.col("ip_base_key").alias("h_key"), "ip_base_label", "member_type")
+    s = dim_society.select(F.col("society_code").alias("s_key"), "society_name")
+    c = dim_country.select(F.col("country_code").alias("c_key"), "country_name_en")
+    pr = dim_production.select(F.col("production_key").alias("pr_key"), "production_label")
+    j = f.join(p, f["process_key"] == p["p_key"], "left")
+    j = j.join(w, j["ice_work_key"] == w["w_key"], "left")
+    j = j.join(h, j["ice_ip_base_key"] == h["h_key"], "left")
+    j = j.join(s, j["society_code"] == s["s_key"], "left")
+    j = j.join(c, j["country_of_use_code"] == c["c_key"], "left")
+    j = j.join(pr, j["production_key"] == pr["pr_key"], "left")
+    return j.select("load_year", "process_key", "ice_work_key", "ice_ip_base_key",
+                    "amount_distributed", "phase", "work_label", "ip_base_label", "member_type",
+                    "society_name", "country_name_en", "production_label")
+
+
+def build_holder_snapshot_changes(holder_versions: DataFrame) -> DataFrame:
+    """Holders registered under two or more display names across distributions.
+
+    Names are first made distinct per (holder, distribution, name), then one
+    aggregate per holder gives the counts, the first and last distribution,
+    and (through the max of a (distribution, count) struct) the number of
+    names in the last distribution.
+    """
+    named = holder_versions.select(
+        "iceipbasekey", "distributionkey",
+        display_name("ipbfirstname", "ipbname").alias("name"))
+    per_dist = named.groupBy("iceipbasekey", "distributionkey").agg(
+        F.count_distinct("name").alias("dist_names"))
+    dist_span = per_dist.groupBy("iceipbasekey").agg(
+        F.min("distributionkey").alias("first_dist"),
+        F.max("distributionkey").alias("last_dist"),
+        F.max(F.struct("distributionkey", "dist_names"))["dist_names"].alias("latest_names"))
+    names = (named.where(F.col("name").isNotNull())
+             .groupBy("iceipbasekey").agg(F.count_distinct("name").alias("names"))
+             .where(F.col("names") >= 2))
+    return names.join(dist_span, "iceipbasekey", "inner").select(
+        F.col("iceipbasekey").alias("ice_ip_base_key"), "names", "first_dist", "last_dist",
+        "latest_names")
+
+
 # --------------------------------------------------------------------------- queries
 
 def payout_by_area_right(spark: SparkSession, root: str) -> DataFrame:
@@ -335,3 +389,20 @@ def deceased_holders_paid(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return build_deceased_holders_paid(
         fact_payout_from(i), build_dim_rights_holder(i.holder_versions, i.members, i.code_lists))
+
+
+def payout_star_export(spark: SparkSession, root: str) -> DataFrame:
+    """Wide export of the payout fact with dimension labels."""
+    from royalty_mart.plans import dimensions as D
+    i = Inputs(spark, root)
+    return build_payout_star_export(
+        fact_payout_from(i), D.build_dim_process(i.processes), D.build_dim_work(i.work_versions),
+        D.build_dim_rights_holder(i.holder_versions, i.members, i.code_lists),
+        D.build_dim_society(i.payout_lines, i.code_lists),
+        D.build_dim_country(i.report_rows, i.code_lists),
+        D.build_dim_production(i.report_rows, i.payout_lines))
+
+
+def holder_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rights holders whose display name changed between distributions."""
+    return build_holder_snapshot_changes(Inputs(spark, root).holder_versions)
