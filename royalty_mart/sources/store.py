@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,31 +62,44 @@ def replace_year(df: DataFrame, path: str, year: int,
     write_clustered(rows, year_path(path, year), keys, mode="overwrite")
 
 
+def _data_files(spark: SparkSession, path: str, schema) -> set[str]:
+    """Data files of the table at ``path`` (a driver-side listing, no job)."""
+    try:
+        return set(spark.read.schema(schema).parquet(path).inputFiles())
+    except AnalysisException:
+        return set()
+
+
 def replace_years(df: DataFrame, path: str, years: Sequence[int],
                   keys: Sequence[str] | None = None) -> dict[int, int]:
     """Replace load years ``years`` of the yearly table at ``path`` in one write.
 
     Rows of other years in ``df`` are ignored. Years are written with a
     dynamic partition overwrite, so folders of years not in ``years`` are
-    left alone; a year in ``years`` for which ``df`` has no rows is then
-    overwritten with an empty file, so no stale rows survive. Returns the
-    row count per written year.
+    left alone. A dynamic overwrite also leaves alone a year for which
+    ``df`` has no rows; such a year is recognised by having no new data file
+    after the write and is overwritten with an empty file, so no stale rows
+    survive. Returns the row count per written year.
     """
     spark = df.sparkSession
     years = sorted({int(y) for y in years})
+    before = _data_files(spark, path, df.schema)
     rows = df.where(F.col("load_year").isin(*years))
     order = ["load_year", *(keys or [])]
     (rows.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_year").parquet(path))
+    after = _data_files(spark, path, df.schema)
+    for y in years:
+        in_year = {f for f in after if f"/load_year={y}/" in f}
+        if in_year and in_year <= before:
+            replace_year(df.limit(0), path, y)
     counts = {y: 0 for y in years}
-    written = (spark.read.parquet(path).where(F.col("load_year").isin(*years))
+    written = (spark.read.schema(df.schema).parquet(path)
+               .where(F.col("load_year").isin(*years))
                .groupBy("load_year").count().collect())
     for r in written:
         counts[int(r["load_year"])] = int(r["count"])
-    for y, n in counts.items():
-        if n == 0:
-            replace_year(df.limit(0), path, y)
     return counts
 
 
