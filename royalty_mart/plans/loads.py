@@ -11,8 +11,10 @@
 Order of work in a load: validate first (100 % commissions, works with two
 grading rows, members with two profile rows), then write. A validation
 failure raises before any table is touched. Per-year tables are replaced
-one year folder at a time (``replace_year``), so other years stay as they
-are and an empty year ends up empty. The facts read the staging tables just
+for the loaded years only (``replace_years``: one dynamic partition
+overwrite, then an explicit overwrite of any loaded year left without new
+rows), so other years stay as they are and an empty year ends up empty.
+Independent tables are written by concurrent jobs. The facts read the staging tables just
 written, not the input plans again: that reuses the work and cuts the
 lineage, so a lost executor only recomputes from stored staging.
 
@@ -204,7 +206,12 @@ def stored_staging(spark: SparkSession, store: MartStore, years: list[int]) -> S
 
 # Independent tables are written by concurrent Spark jobs: each job is small
 # next to the cluster, so running several at once keeps executors busy.
-WRITE_THREADS = 4
+WRITE_THREADS = 8
+
+# Dimensions built only from the fixed code lists (or constants): their size
+# is bounded, so each is written as one sorted file without a sampling job.
+BOUNDED_TABLES = {"dim_area", "dim_distribution_code", "dim_role", "dim_right_type",
+                  "dim_commission_type", "dim_reserve_approval", "dim_reserve_status"}
 
 
 def _parallel(tasks):
@@ -212,34 +219,42 @@ def _parallel(tasks):
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def write_year_tables(store: MartStore, plans: dict[str, DataFrame], keys: dict[str, list[str]],
-                      years: list[int]) -> list[tuple]:
-    def task(name: str):
-        def run():
-            counts = replace_years(plans[name], store.path(name), years, keys[name])
-            return [(name, y, counts[y]) for y in sorted(counts)]
-        return run
-    out = []
-    for rows in _parallel([task(n) for n in plans]):
+def _year_task(store: MartStore, name: str, plan: DataFrame, keys: list[str], years: list[int]):
+    def run():
+        counts = replace_years(plan, store.path(name), years, keys)
+        return [(name, y, counts[y]) for y in sorted(counts)]
+    return run
+
+
+def _whole_task(spark: SparkSession, store: MartStore, name: str, plan: DataFrame):
+    def run():
+        keys = WHOLE_TABLE_KEYS[name]
+        if name in BOUNDED_TABLES:
+            plan.coalesce(1).sortWithinPartitions(*keys).write.mode("overwrite").parquet(
+                store.path(name))
+        else:
+            replace_table(plan, store.path(name), keys)
+        return [(name, None, read_table(spark, store.path(name)).count())]
+    return run
+
+
+def _run(tasks) -> list[tuple]:
+    out: list[tuple] = []
+    for rows in _parallel(tasks):
         out += rows
     return out
 
 
-def write_whole_tables(spark: SparkSession, inputs: Inputs, store: MartStore,
-                       names: list[str] | None = None) -> list[tuple]:
-    plans = {n: df for n, df in whole_table_plans(spark, inputs).items()
-             if names is None or n in names}
-
-    def task(name: str):
-        def run():
-            replace_table(plans[name], store.path(name), WHOLE_TABLE_KEYS[name])
-            return (name, None, read_table(spark, store.path(name)).count())
-        return run
-    return _parallel([task(n) for n in plans])
+def year_staging_tasks(inputs: Inputs, store: MartStore, years: list[int]):
+    return [_year_task(store, n, plan, YEAR_STAGING_KEYS[n], years)
+            for n, plan in year_staging_plans(inputs).items()]
 
 
-def write_year_staging(inputs: Inputs, store: MartStore, years: list[int]) -> list[tuple]:
-    return write_year_tables(store, year_staging_plans(inputs), YEAR_STAGING_KEYS, years)
+def whole_table_tasks(spark: SparkSession, inputs: Inputs, store: MartStore,
+                      names: list[str] | None = None):
+    return [_whole_task(spark, store, n, plan)
+            for n, plan in whole_table_plans(spark, inputs).items()
+            if names is None or n in names]
 
 
 def write_year_facts(spark: SparkSession, inputs: Inputs, store: MartStore,
@@ -249,7 +264,7 @@ def write_year_facts(spark: SparkSession, inputs: Inputs, store: MartStore,
         "fact_payout": fact_payout_from_staging(inputs.payout_lines, st),
         "fact_reservation": fact_reservation_from_staging(inputs.reserved_lines, st),
     }
-    return write_year_tables(store, plans, FACT_KEYS, years)
+    return _run([_year_task(store, n, plan, FACT_KEYS[n], years) for n, plan in plans.items()])
 
 
 def payout_years(inputs: Inputs) -> list[int]:
@@ -271,8 +286,8 @@ def run_load_staging(spark: SparkSession, root: str, years: list[int] | None = N
     store = store or default_store(spark)
     years = payout_years(inputs) if years is None else [int(y) for y in years]
     validate(inputs, years)
-    rows = write_year_staging(inputs, store, years)
-    rows += write_whole_tables(spark, inputs, store, ["stg_work_grading", "stg_member"])
+    rows = _run(year_staging_tasks(inputs, store, years)
+                + whole_table_tasks(spark, inputs, store, ["stg_work_grading", "stg_member"]))
     return _result(spark, rows)
 
 
@@ -281,22 +296,21 @@ def run_load_dimensions(spark: SparkSession, root: str,
     inputs = Inputs(configure(spark), root)
     store = store or default_store(spark)
     validate(inputs, [])
-    return _result(spark, write_whole_tables(spark, inputs, store))
+    return _result(spark, _run(whole_table_tasks(spark, inputs, store)))
 
 
 def run_load_year(spark: SparkSession, root: str, years: list[int] | None = None,
                   store: MartStore | None = None) -> DataFrame:
     """Load the given years (default: every year on payout lines).
 
-    Staging of all the years is written first, then the year-independent
-    tables, then both facts from the stored staging.
+    Staging of all the years and the year-independent tables are written
+    first (concurrently), then both facts from the stored staging.
     """
     inputs = Inputs(configure(spark), root)
     store = store or default_store(spark)
     years = payout_years(inputs) if years is None else [int(y) for y in years]
     validate(inputs, years)
-    rows = write_year_staging(inputs, store, years)
-    rows += write_whole_tables(spark, inputs, store)
+    rows = _run(year_staging_tasks(inputs, store, years) + whole_table_tasks(spark, inputs, store))
     rows += write_year_facts(spark, inputs, store, years)
     return _result(spark, rows)
 
