@@ -107,7 +107,7 @@ def build_stg_approved_process(processes: DataFrame, year: int | None = None) ->
         F.col("distributionareacode").alias("dist_area_code"))
 
 
-def _report_rows_used(processes: DataFrame, report_rows: DataFrame,
+def report_rows_used(processes: DataFrame, report_rows: DataFrame,
                       year: int | None) -> DataFrame:
     """Report rows of any year used by a year's processes, once per using year.
 
@@ -127,7 +127,7 @@ def _report_rows_used(processes: DataFrame, report_rows: DataFrame,
 def build_stg_report_rows(processes: DataFrame, report_rows: DataFrame,
                           year: int | None = None) -> DataFrame:
     """Country and date of use of the report rows a year's processes are paid on."""
-    return _report_rows_used(processes, report_rows, year).select(
+    return report_rows_used(processes, report_rows, year).select(
         F.col("using_year").alias("load_year"), F.col("processkey").alias("process_key"),
         F.col("reportkey").alias("report_key"), F.col("reportrowkey").alias("report_row_key"),
         F.col("countryofuse").alias("country_of_use"), F.col("dateofuse").alias("date_of_use"))
@@ -136,7 +136,7 @@ def build_stg_report_rows(processes: DataFrame, report_rows: DataFrame,
 def build_stg_report_works(processes: DataFrame, report_rows: DataFrame,
                            year: int | None = None) -> DataFrame:
     """Works and durations on the report rows a year's processes are paid on."""
-    rows = _report_rows_used(processes, report_rows.select(
+    rows = report_rows_used(processes, report_rows.select(
         "processkey", "reportkey", "reportrowkey", "works", "load_year"), year)
     return rows.select(
         F.col("using_year").alias("load_year"), F.col("processkey").alias("process_key"),

@@ -131,3 +131,11 @@ def test_report_rows_come_from_every_year(spark):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
     assert fact.where(F.col("date_of_use").isNull()).count() == 0
+
+
+def test_report_row_copies_multiply_like_the_staging_joins(spark):
+    lines, procs, deds, _ = base_inputs(spark)
+    # two identical copies of one report row listing the line's work twice:
+    # 2 report-row rows x (2 copies x 2 entries) report-work rows
+    rows = table(spark, "report_rows", [report_row(7, 2016, works=((500, 120), (500, 60)))] * 2)
+    assert build_fact_payout(lines, procs, deds, rows).count() == 2 * 2 * 2
