@@ -280,6 +280,29 @@ def build_holder_snapshot_changes(holder_versions: DataFrame) -> DataFrame:
         "latest_names")
 
 
+def build_payout_by_code_group(fact: DataFrame, dim_code_group: DataFrame) -> DataFrame:
+    """Money per load year and distribution code group, labelled from its dimension."""
+    sums = fact.groupBy("load_year", "dist_code_group_key").agg(
+        _sum("amount_to_distribute", "gross"), _sum("commission_amount", "commission"),
+        _sum("amount_distributed", "paid"), _lines())
+    dim = dim_code_group.select(F.col("dist_code_group_key").alias("g_key"), "code_group_label")
+    return (sums.join(dim, sums["dist_code_group_key"] == dim["g_key"], "left")
+            .select("load_year", "dist_code_group_key", "code_group_label", "gross",
+                    "commission", "paid", "lines"))
+
+
+def build_payout_by_commission_type(fact: DataFrame, dim_commission_type: DataFrame) -> DataFrame:
+    """Gross and commission per load year and commission type of the lines."""
+    sums = fact.groupBy("load_year", "commission_type_key").agg(
+        _sum("amount_to_distribute", "gross"), _sum("commission_amount", "commission"),
+        _lines())
+    dim = dim_commission_type.select(F.col("commission_type_key").alias("t_key"),
+                                     "commission_type_label")
+    return (sums.join(dim, sums["commission_type_key"] == dim["t_key"], "left")
+            .select("load_year", "commission_type_key", "commission_type_label", "gross",
+                    "commission", "lines"))
+
+
 # --------------------------------------------------------------------------- queries
 
 def payout_by_area_right(spark: SparkSession, root: str) -> DataFrame:
@@ -406,3 +429,18 @@ def payout_star_export(spark: SparkSession, root: str) -> DataFrame:
 def holder_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Rights holders whose display name changed between distributions."""
     return build_holder_snapshot_changes(Inputs(spark, root).holder_versions)
+
+
+def payout_by_code_group(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, commission and payout per year and distribution code group."""
+    from royalty_mart.plans.dimensions import build_dim_code_group
+    i = Inputs(spark, root)
+    return build_payout_by_code_group(fact_payout_from(i), build_dim_code_group(i.processes))
+
+
+def payout_by_commission_type(spark: SparkSession, root: str) -> DataFrame:
+    """Gross and commission per year and commission type."""
+    from royalty_mart.plans.dimensions import build_dim_commission_type
+    i = Inputs(spark, root)
+    return build_payout_by_commission_type(fact_payout_from(i),
+                                           build_dim_commission_type(spark, i.code_lists))

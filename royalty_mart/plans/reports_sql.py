@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from royalty_mart.plans.dimensions_sql import (
+    DIM_CODE_GROUP_SQL,
+    DIM_COMMISSION_TYPE_SQL,
     DIM_COUNTRY_SQL,
     DIM_PROCESS_SQL,
     DIM_PRODUCTION_SQL,
@@ -355,3 +357,22 @@ SELECT start AS ice_work_key, CASE WHEN cyc THEN NULL ELSE cur END AS root_work_
        CAST(CASE WHEN cyc THEN NULL ELSE depth END AS INTEGER) AS depth
 FROM marked
 """
+
+PAYOUT_BY_CODE_GROUP_SQL = f"""
+WITH s AS (SELECT load_year, dist_code_group_key, {_m('sum(amount_to_distribute)')} AS gross,
+                  {_m('sum(commission_amount)')} AS commission,
+                  {_m('sum(amount_distributed)')} AS paid, count(*) AS lines
+           FROM {FP} GROUP BY 1, 2)
+SELECT s.load_year, s.dist_code_group_key, d.code_group_label, s.gross, s.commission, s.paid,
+       s.lines
+FROM s LEFT JOIN ({DIM_CODE_GROUP_SQL}) d ON d.dist_code_group_key = s.dist_code_group_key
+"""
+
+PAYOUT_BY_COMMISSION_TYPE_SQL = f"""
+WITH s AS (SELECT load_year, commission_type_key, {_m('sum(amount_to_distribute)')} AS gross,
+                  {_m('sum(commission_amount)')} AS commission, count(*) AS lines
+           FROM {FP} GROUP BY 1, 2)
+SELECT s.load_year, s.commission_type_key, d.commission_type_label, s.gross, s.commission,
+       s.lines
+FROM s LEFT JOIN ({DIM_COMMISSION_TYPE_SQL}) d ON d.commission_type_key = s.commission_type_key
+"""

@@ -78,6 +78,9 @@ CASES = {
     "stream_payout_totals": (payout_stream.stream_payout_totals, rsql.STREAM_PAYOUT_TOTALS_SQL),
     "analogy_chain_roots": (lineage.analogy_chain_roots, rsql.ANALOGY_CHAIN_ROOTS_SQL),
     "work_original_roots": (lineage.work_original_roots, rsql.WORK_ORIGINAL_ROOTS_SQL),
+    "payout_by_code_group": (reports.payout_by_code_group, rsql.PAYOUT_BY_CODE_GROUP_SQL),
+    "payout_by_commission_type": (reports.payout_by_commission_type,
+                                  rsql.PAYOUT_BY_COMMISSION_TYPE_SQL),
     "stream_fact_payout": (payout_stream.stream_fact_payout, rsql.FP[1:-1]),
 }
 
