@@ -75,3 +75,17 @@ def is_valid_yyyymmdd(n: Column | str) -> Column:
     """True when the number is a real calendar date written ``yyyyMMdd``."""
     return F.try_to_date(F.lpad(_c(n).cast("string"), 8, "0"), "yyyyMMdd").isNotNull() & (
         F.length(_c(n).cast("string")) == 8)
+
+
+def quarter_align(d: Column | str, event_date: Column | str, applies: Column) -> Column:
+    """Raise a date to the event's anchor in the first month of the event's quarter.
+
+    The anchor keeps the event's day of month (an event on 15 June anchors at
+    15 April); only rows where ``applies`` hold are raised, and only when
+    they fall before the anchor. A NULL date stays NULL. An anchor that does
+    not exist (31 May -> 31 April) fails the query under ANSI mode.
+    """
+    ev = _c(event_date)
+    anchor = F.make_date(F.year(ev), (F.quarter(ev) - 1) * 3 + 1, F.dayofmonth(ev))
+    day = _c(d)
+    return F.when(applies & (day < anchor), anchor).otherwise(day)

@@ -21,7 +21,9 @@ from royalty_mart.functions import (
     norm_code,
     whole_number_text,
 )
+from royalty_mart.functions.dates import quarter_align
 from royalty_mart.operators import key_domain, latest_snapshot
+from royalty_mart.operators.relational import routed_lookup
 from royalty_mart.plans.members import STG_MEMBER_COLUMNS, build_stg_member
 from royalty_mart.plans.staging import build_stg_work_grading
 from royalty_mart.sources.tables import Inputs, code_list
@@ -146,6 +148,67 @@ def build_dim_distribution(processes: DataFrame) -> DataFrame:
         F.lit(NO_EVENT_ORDER_DATE).cast("date").alias("dist_event_order_date"))
 
 
+# Distribution runs of the second source are keyed from this offset, and
+# their event mapping is keyed by run number modulo the run range.
+SECOND_SOURCE_OFFSET = 1_000_000
+SECOND_SOURCE_RUN_RANGE = 100_000
+SECOND_SOURCE_PREFIX = "NCB - "
+SECOND_SOURCE_APPROVED = "+"
+SECOND_SOURCE_RUN_TYPES = ("11", "08")
+ALIGNED_EVENT_PREFIX = "Avräkning"
+
+
+def build_distribution_calendar(distributions: DataFrame, second_source_runs: DataFrame,
+                                distribution_events: DataFrame, run_events: DataFrame,
+                                events: DataFrame) -> DataFrame:
+    """Distributions of both sources with their distribution event and aligned date.
+
+    ``distributions``: (distributionkey, description, distributiondate);
+    ``second_source_runs``: (anatnr, anatxt, chgdte, anjbss, anjbst);
+    ``distribution_events``: (distributionkey, disteventkey);
+    ``run_events``: (distatnr, disteventkey);
+    ``events``: (disteventkey, disteventdesc, disteventorderdate).
+
+    Dated distributions and approved second-source runs (keys offset by one
+    million, descriptions prefixed) are stacked; the event comes from the
+    distribution mapping, or for second-source keys from the run mapping by
+    key modulo the run range, else the "not linked" member. Dates of events
+    named ``Avräkning...`` are raised to the event's quarter anchor.
+    """
+    own = distributions.where(F.col("distributiondate").isNotNull()).select(
+        F.col("distributionkey").alias("dist_key"), F.col("description").alias("dist_desc"),
+        F.col("distributiondate").alias("dist_ts"))
+    runs = second_source_runs.where(
+        (F.col("anjbss") == SECOND_SOURCE_APPROVED)
+        & F.col("anjbst").isin(*SECOND_SOURCE_RUN_TYPES)).select(
+        (F.col("anatnr") + SECOND_SOURCE_OFFSET).alias("dist_key"),
+        F.concat(F.lit(SECOND_SOURCE_PREFIX), F.col("anatxt")).alias("dist_desc"),
+        F.col("chgdte").alias("dist_ts"))
+    dist = own.unionByName(runs)
+    routed = routed_lookup(
+        dist, F.col("dist_key"),
+        distribution_events.select(F.col("distributionkey").alias("map_key"),
+                                   F.col("disteventkey").alias("target")),
+        run_events.select(F.col("distatnr").alias("map_key"),
+                          F.col("disteventkey").alias("target")),
+        F.col("dist_key") >= SECOND_SOURCE_OFFSET,
+        F.col("dist_key") % SECOND_SOURCE_RUN_RANGE, "dist_event_key", NO_EVENT_KEY)
+    ev = events.select(F.col("disteventkey").alias("e_key"), F.col("disteventdesc").alias("e_desc"),
+                       F.col("disteventorderdate").alias("e_date"))
+    j = routed.join(ev, routed["dist_event_key"] == ev["e_key"], "left")
+    day = F.to_date("dist_ts")
+    desc = F.coalesce(F.col("e_desc"), F.lit(NO_EVENT_DESC))
+    order_date = F.coalesce(F.col("e_date"), F.lit(NO_EVENT_ORDER_DATE).cast("date"))
+    return j.select(
+        "dist_key", "dist_desc", concat_label("dist_desc", "dist_key").alias("dist_label"),
+        F.concat(F.col("dist_desc"), F.lit(" -- "), day.cast("string"), F.lit(" ("),
+                 F.col("dist_key").cast("string"), F.lit(")")).alias("dist_date_label"),
+        day.alias("dist_date"), "dist_event_key", desc.alias("dist_event_desc"),
+        order_date.alias("dist_event_order_date"),
+        quarter_align(day, F.col("e_date"), F.col("e_desc").startswith(ALIGNED_EVENT_PREFIX))
+        .alias("dist_date_aligned"))
+
+
 # --------------------------------------------------------------------------- payout dims
 
 def build_dim_society(payout_lines: DataFrame, code_lists: DataFrame) -> DataFrame:

@@ -190,3 +190,35 @@ def test_bad_duration_fails(spark, value):
     with pytest.raises(Exception):
         D.build_dim_work(wv).collect()
     assert wv.where(F.col("workduration") == value).count() == 1
+
+
+def test_distribution_calendar_routes_second_source_and_aligns_dates(spark):
+    import datetime as dt
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    def df(rows, schema):
+        return spark.createDataFrame(rows, schema)
+    dists = df([(7, "Avr 7", dt.datetime(2017, 3, 1)), (8, "Avr 8", dt.datetime(2017, 5, 1)),
+                (9, "Avr 9", None), (10, "Avr 10", dt.datetime(2017, 1, 2))],
+               "distributionkey bigint, description string, distributiondate timestamp_ntz")
+    runs = df([(100005, "Run", dt.datetime(2017, 2, 1), "+", "11"),
+               (100006, "Rejected", dt.datetime(2017, 2, 1), "-", "11")],
+              "anatnr bigint, anatxt string, chgdte timestamp_ntz, anjbss string, anjbst string")
+    dist_events = df([(7, 1), (8, 1)], "distributionkey bigint, disteventkey int")
+    run_events = df([(5, 2)], "distatnr bigint, disteventkey int")
+    events = df([(1, "Avräkning 2", dt.date(2017, 6, 15)), (2, "Other", dt.date(2017, 6, 15))],
+                "disteventkey int, disteventdesc string, disteventorderdate date")
+    got = {r.dist_key: r for r in D.build_distribution_calendar(
+        dists, runs, dist_events, run_events, events).collect()}
+    assert set(got) == {7, 8, 10, 1100005}
+    assert got[7].dist_date_aligned == dt.date(2017, 4, 15)
+    assert got[8].dist_date_aligned == dt.date(2017, 5, 1)
+    assert got[1100005].dist_event_key == 2 and got[1100005].dist_desc == "NCB - Run"
+    assert got[1100005].dist_date_aligned == dt.date(2017, 2, 1)
+    assert (got[10].dist_event_key, got[10].dist_event_desc) == (-1, "Ej kopplade avräkningar")
+    assert got[7].dist_date_label == "Avr 7 -- 2017-03-01 (7)"
+    bad = df([(1, "Avräkning 2", dt.date(2017, 5, 31))],
+             "disteventkey int, disteventdesc string, disteventorderdate date")
+    with pytest.raises((PySparkException, CapturedException)):
+        D.build_distribution_calendar(dists, runs, dist_events, run_events, bad).collect()
