@@ -42,39 +42,46 @@ def _flag(lines: DataFrame, keys: DataFrame, on: list[tuple[str, str]], flag: st
 
 
 def build_dropped_payout_lines(payout_lines: DataFrame, st: StagingSet) -> DataFrame:
-    """Payout lines without a fact row, each with the first test it fails."""
+    """Payout lines without a fact row, each with the first test it fails.
+
+    The report tests use one relation keyed by (year, process, report, row):
+    the report rows reachable through the process's report processes, each
+    with the set of work keys listed on them (bounded by one row's works).
+    So the lines are joined once for both the row and the work test.
+    """
     lines = payout_lines.select("load_year", "processkey", "reportkey", "reportrowkey", "workkey",
                                 "amount")
-    rp = st.report_process.where(F.col("report_process_key").isNotNull())
-    row_keys = st.report_rows.select(F.col("load_year").alias("y"),
-                                     F.col("process_key").alias("r"), "report_key",
-                                     "report_row_key").distinct()
-    work_keys = st.report_works.select(F.col("load_year").alias("y"),
-                                       F.col("process_key").alias("r"), "report_key",
-                                       "report_row_key", "work_key").distinct()
-    # Report keys reachable from each (year, process) through its report processes.
-    by_process_rows = (rp.join(row_keys, (rp["load_year"] == row_keys["y"])
-                               & (rp["report_process_key"] == row_keys["r"]))
-                       .select("load_year", "process_key", "report_key", "report_row_key"))
-    by_process_works = (rp.join(work_keys, (rp["load_year"] == work_keys["y"])
-                                & (rp["report_process_key"] == work_keys["r"]))
-                        .select("load_year", "process_key", "report_key", "report_row_key",
-                                "work_key"))
+    rp = (st.report_process.where(F.col("report_process_key").isNotNull())
+          .select("load_year", "process_key", "report_process_key").distinct())
+    works = st.report_works.select(F.col("load_year").alias("y"), F.col("process_key").alias("r"),
+                                   "report_key", "report_row_key", "work_key")
+    rows = (st.report_rows.select(F.col("load_year").alias("y"), F.col("process_key").alias("r"),
+                                  "report_key", "report_row_key")
+            .withColumn("work_key", F.lit(None).cast("bigint")))
+    report_keys = (rows.unionByName(works)
+                   .groupBy("y", "r", "report_key", "report_row_key")
+                   .agg(F.collect_set("work_key").alias("work_keys")))
+    by_process = (rp.join(report_keys, (rp["load_year"] == report_keys["y"])
+                          & (rp["report_process_key"] == report_keys["r"]))
+                  .groupBy("load_year", "process_key", "report_key", "report_row_key")
+                  .agg(F.flatten(F.collect_set("work_keys")).alias("work_keys"))
+                  .select(F.col("load_year").alias("b_year"), F.col("process_key").alias("b_process"),
+                          F.col("report_key").alias("b_report"),
+                          F.col("report_row_key").alias("b_row"), "work_keys"))
     f = _flag(lines, st.approved, [("load_year", "load_year"), ("processkey", "process_key")],
               "has_approved")
     f = _flag(f, st.commission, [("load_year", "load_year"), ("processkey", "process_key")],
               "has_commission")
-    f = _flag(f, by_process_rows, [("load_year", "load_year"), ("processkey", "process_key"),
-                                   ("reportkey", "report_key"),
-                                   ("reportrowkey", "report_row_key")], "has_row")
-    f = _flag(f, by_process_works, [("load_year", "load_year"), ("processkey", "process_key"),
-                                    ("reportkey", "report_key"),
-                                    ("reportrowkey", "report_row_key"),
-                                    ("workkey", "work_key")], "has_work")
+    f = f.join(by_process, (f["load_year"] == by_process["b_year"])
+               & (f["processkey"] == by_process["b_process"])
+               & (f["reportkey"] == by_process["b_report"])
+               & (f["reportrowkey"] == by_process["b_row"]), "left")
+    has_row = F.col("b_year").isNotNull()
+    has_work = has_row & F.coalesce(F.array_contains("work_keys", F.col("workkey")), F.lit(False))
     reason = (F.when(~F.col("has_approved"), F.lit(DROP_REASONS[0]))
               .when(~F.col("has_commission"), F.lit(DROP_REASONS[1]))
-              .when(~F.col("has_row"), F.lit(DROP_REASONS[2]))
-              .when(~F.col("has_work"), F.lit(DROP_REASONS[3])))
+              .when(~has_row, F.lit(DROP_REASONS[2]))
+              .when(~has_work, F.lit(DROP_REASONS[3])))
     return f.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "load_year", F.col("processkey").alias("process_key"),
         F.col("reportkey").alias("report_key"), F.col("reportrowkey").alias("report_row_key"),
