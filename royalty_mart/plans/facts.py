@@ -9,8 +9,10 @@ and their report usage:
    process; AQE broadcasts it from its measured size, so the hot process
    that carries a tenth of all lines causes no skewed shuffle here.
 2. *Report usage* = report rows ⋈ report works on (year, report process,
-   report, row). Lines join it on (year, report process, report, row, work),
-   a fine-grained composite key that spreads even the hot process evenly.
+   report, row), with equal rows and equal work entries counted rather than
+   listed (see ``report_usage``). Lines join it on (year, report process,
+   report, row, work), a fine-grained composite key that spreads even the
+   hot process evenly, and are replicated by the combination count.
 3. Deduction shares (small, per process and right type) join optionally.
 
 Inner joins drop lines without an approved process, commission, report row
@@ -117,14 +119,43 @@ def process_context(st: StagingSet) -> DataFrame:
                     "commission_type", "report_process_key"))
 
 
+REPORT_KEY = ["load_year", "process_key", "report_key", "report_row_key"]
+
+
+def counted_report_rows(st: StagingSet) -> DataFrame:
+    """Report rows used per year, counted per (key, country, date of use)."""
+    return (st.report_rows.repartition(*REPORT_KEY)
+            .groupBy(*REPORT_KEY, "country_of_use", "date_of_use")
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
 def report_usage(st: StagingSet) -> DataFrame:
-    """Report row x report work pairs per using year (repeats multiply)."""
-    keys = ["load_year", "process_key", "report_key", "report_row_key"]
-    return st.report_rows.join(st.report_works, keys, "inner").select(
+    """Report row x report work combinations, counted instead of listed.
+
+    Equal report rows and equal work entries are counted per report-row key
+    first, and the counts are joined on that key: the pair (row variant,
+    work entry) then stands for ``n_rows x n_works`` combinations, exactly
+    the rows an explicit join of the two staging relations would give. So a
+    report row repeated many times never multiplies itself inside one task;
+    only payout lines that match it are replicated, as the fact requires.
+    Both sides are hash-partitioned on the report-row key once, so the
+    counting and the join share that shuffle.
+    """
+    rows = counted_report_rows(st)
+    works = (st.report_works.repartition(*REPORT_KEY)
+             .groupBy(*REPORT_KEY, "work_key", "duration")
+             .agg(F.count(F.lit(1)).alias("n_works")))
+    return rows.join(works, REPORT_KEY, "inner").select(
         F.col("load_year").alias("ru_year"), F.col("process_key").alias("ru_process"),
         F.col("report_key").alias("ru_report"), F.col("report_row_key").alias("ru_row"),
         F.col("work_key").alias("ru_work"), "country_of_use", F.col("date_of_use").alias("ru_date"),
-        "duration")
+        "duration", (F.col("n_rows") * F.col("n_works")).alias("combinations"))
+
+
+def replicate(df: DataFrame, times: str) -> DataFrame:
+    """Each row of ``df`` repeated ``times`` times (a positive count column)."""
+    return (df.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int"))))
+            .drop("__copy", times))
 
 
 def payout_lines_in_context(lines: DataFrame, st: StagingSet) -> DataFrame:
@@ -133,14 +164,14 @@ def payout_lines_in_context(lines: DataFrame, st: StagingSet) -> DataFrame:
     usage = report_usage(st)
     with_ctx = lines.join(ctx, (lines["load_year"] == ctx["ctx_year"])
                           & (lines["processkey"] == ctx["ctx_process"]), "inner")
-    return with_ctx.join(
+    return replicate(with_ctx.join(
         usage,
         (with_ctx["load_year"] == usage["ru_year"])
         & (with_ctx["report_process_key"] == usage["ru_process"])
         & (with_ctx["reportkey"] == usage["ru_report"])
         & (with_ctx["reportrowkey"] == usage["ru_row"])
         & (with_ctx["workkey"] == usage["ru_work"]),
-        "inner")
+        "inner"), "combinations")
 
 
 def build_fact_payout(payout_lines: DataFrame, processes: DataFrame, deductions: DataFrame,
@@ -213,16 +244,17 @@ def fact_reservation_from_staging(reserved_lines: DataFrame, st: StagingSet) ->
     """The reservation fact over given reserved lines and staging relations."""
     lines = reserved_lines.where(F.col("approvedfordistribution").isin(*RESERVATION_APPROVALS))
     ctx = process_context(st)
-    rows = st.report_rows.select(
+    rows = counted_report_rows(st).select(
         F.col("load_year").alias("rr_year"), F.col("process_key").alias("rr_process"),
         F.col("report_key").alias("rr_report"), F.col("report_row_key").alias("rr_row"),
-        "country_of_use", F.col("date_of_use").alias("rr_date"))
+        "country_of_use", F.col("date_of_use").alias("rr_date"), "n_rows")
     with_ctx = lines.join(ctx, (lines["load_year"] == ctx["ctx_year"])
                           & (lines["processkey"] == ctx["ctx_process"]), "inner")
-    full = with_ctx.join(rows, (with_ctx["load_year"] == rows["rr_year"])
-                         & (with_ctx["report_process_key"] == rows["rr_process"])
-                         & (with_ctx["reportkey"] == rows["rr_report"])
-                         & (with_ctx["reportrowkey"] == rows["rr_row"]), "inner")
+    full = replicate(with_ctx.join(rows, (with_ctx["load_year"] == rows["rr_year"])
+                                   & (with_ctx["report_process_key"] == rows["rr_process"])
+                                   & (with_ctx["reportkey"] == rows["rr_report"])
+                                   & (with_ctx["reportrowkey"] == rows["rr_row"]), "inner"),
+                     "n_rows")
     net = F.col("reservedamount")
     commission = commission_on(net, "commission_factor")
     return full.select(
