@@ -17,9 +17,11 @@ Two walks are needed:
 
 Both keep one row per key in the relation they join against, so a hot key
 (one original with a third of all works) is split by AQE's skew handling on
-the other side instead of meeting itself. Every few rounds the state is
-checkpointed to the session's checkpoint folder (when one is configured) so
-the lineage stays short and a lost executor recomputes one round, not all.
+the other side instead of meeting itself. Every round's state is
+materialized (checkpointed to the session's checkpoint folder, or written
+as a table on the store): each round reads the previous state twice, so an
+uncut plan would double every round, and a lost executor recomputes one
+round, not all.
 """
 
 from __future__ import annotations
@@ -27,14 +29,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
+from royalty_mart.sources.store import materialize
+
 
 
 def _cut_lineage(df: DataFrame, round_no: int) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if round_no % CHECKPOINT_EVERY == 0 and sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    # Each round reads the previous state twice, so an uncut plan would
+    # double in size every round: materialize every round.
+    return materialize(df)
 
 
 def reachable_ends(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:

@@ -14,12 +14,15 @@ readers skip row groups on key and date filters.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from royalty_mart.session import checkpoint_root, warehouse_root
+
 
 class UniqueKeyViolation(RuntimeError):
     """A key that must be unique occurs more than once; nothing was written."""
@@ -114,6 +117,21 @@ def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
             .withColumn("load_year", F.lit(int(year))))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back, with its lineage cut.
+
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``) when one
+    is named; otherwise the rows are written as a Parquet table under the
+    mart's store, which lives with the warehouse on shared storage.
+    """
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        return df.checkpoint(eager=True)
+    path = f"{warehouse_root(spark)}/_lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their row counts.
 
