@@ -130,14 +130,22 @@ def validate(inputs: Inputs, years: list[int] | None) -> None:
     processes = inputs.processes
     if years is not None:
         processes = processes.where(F.col("load_year").isin(*years))
-    bad = full_commission_processes(processes).limit(5).collect()
-    if bad:
-        raise FullCommissionError(
-            "100 % commission on " + ", ".join(f"{r.load_year}/{r.processkey}" for r in bad))
-    assert_unique(build_stg_work_grading(inputs.work_versions), ["ice_work_key"],
-                  "stg_work_grading")
-    assert_unique(build_stg_member_candidates(inputs.members, inputs.code_lists),
-                  ["member_number"], "stg_member")
+
+    def commissions():
+        bad = full_commission_processes(processes).limit(5).collect()
+        if bad:
+            raise FullCommissionError(
+                "100 % commission on " + ", ".join(f"{r.load_year}/{r.processkey}" for r in bad))
+
+    def gradings():
+        assert_unique(build_stg_work_grading(inputs.work_versions), ["ice_work_key"],
+                      "stg_work_grading")
+
+    def profiles():
+        assert_unique(build_stg_member_candidates(inputs.members, inputs.code_lists),
+                      ["member_number"], "stg_member")
+
+    _parallel([commissions, gradings, profiles])
 
 
 def unique_key_violations(inputs: Inputs) -> DataFrame:
