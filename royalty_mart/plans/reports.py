@@ -303,6 +303,35 @@ def build_payout_by_commission_type(fact: DataFrame, dim_commission_type: DataFr
                     "commission", "lines"))
 
 
+def build_payout_by_distribution_code(fact: DataFrame, dim_code: DataFrame) -> DataFrame:
+    """Payout per load year and distribution code, labelled from its dimension."""
+    sums = fact.groupBy("load_year", "dist_code_key").agg(
+        _sum("amount_distributed", "paid"), F.sum("number_of_uses_by_work").cast("bigint")
+        .alias("uses"), _lines())
+    dim = dim_code.select(F.col("dist_code_key").alias("d_key"), "dist_code_label")
+    return (sums.join(dim, sums["dist_code_key"] == dim["d_key"], "left")
+            .select("load_year", "dist_code_key", "dist_code_label", "paid", "uses", "lines"))
+
+
+def build_holder_name_payouts(fact: DataFrame, dim_name: DataFrame) -> DataFrame:
+    """Payout per holder name and load year, with every label the name dimension holds."""
+    sums = (fact.where(F.col("ice_ip_name_key").isNotNull())
+            .groupBy("load_year", "ice_ip_name_key")
+            .agg(_sum("amount_distributed", "paid"), _lines()))
+    dim = dim_name.select(F.col("ip_name_key").alias("n_key"), "ip_name_label", "ip_base_key")
+    return (sums.join(dim, sums["ice_ip_name_key"] == dim["n_key"], "left")
+            .select("load_year", "ice_ip_name_key", "ip_name_label", "ip_base_key", "paid",
+                    "lines"))
+
+
+def build_reservation_release_by_year(fact_res: DataFrame) -> DataFrame:
+    """Settled reservations per load year and settlement year."""
+    return (fact_res.where(F.col("settled_date").isNotNull())
+            .groupBy("load_year", F.year("settled_date").alias("settled_year"))
+            .agg(_sum("reserved_amount", "released"), _sum("amount_to_distribute", "gross"),
+                 _lines()))
+
+
 # --------------------------------------------------------------------------- queries
 
 def payout_by_area_right(spark: SparkSession, root: str) -> DataFrame:
@@ -444,3 +473,23 @@ def payout_by_commission_type(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return build_payout_by_commission_type(fact_payout_from(i),
                                            build_dim_commission_type(spark, i.code_lists))
+
+
+def payout_by_distribution_code(spark: SparkSession, root: str) -> DataFrame:
+    """Payout and uses per year and distribution code."""
+    from royalty_mart.plans.dimensions import build_dim_distribution_code
+    i = Inputs(spark, root)
+    return build_payout_by_distribution_code(fact_payout_from(i),
+                                             build_dim_distribution_code(i.code_lists))
+
+
+def holder_name_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Payout per holder name and year with the name's label and holder."""
+    from royalty_mart.plans.dimensions import build_dim_holder_name
+    i = Inputs(spark, root)
+    return build_holder_name_payouts(fact_payout_from(i), build_dim_holder_name(i.holder_versions))
+
+
+def reservation_release_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Reserved amounts released per settlement year against the load year reserved in."""
+    return build_reservation_release_by_year(fact_reservation_from(Inputs(spark, root)))

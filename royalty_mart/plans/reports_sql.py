@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from royalty_mart.plans.dimensions_sql import (
     DIM_CODE_GROUP_SQL,
+    DIM_DISTRIBUTION_CODE_SQL,
+    DIM_HOLDER_NAME_SQL,
     DIM_COMMISSION_TYPE_SQL,
     DIM_COUNTRY_SQL,
     DIM_PROCESS_SQL,
@@ -376,3 +378,25 @@ SELECT s.load_year, s.commission_type_key, d.commission_type_label, s.gross, s.c
        s.lines
 FROM s LEFT JOIN ({DIM_COMMISSION_TYPE_SQL}) d ON d.commission_type_key = s.commission_type_key
 """
+
+PAYOUT_BY_DISTRIBUTION_CODE_SQL = f"""
+WITH s AS (SELECT load_year, dist_code_key, {_m('sum(amount_distributed)')} AS paid,
+                  CAST(sum(number_of_uses_by_work) AS BIGINT) AS uses, count(*) AS lines
+           FROM {FP} GROUP BY 1, 2)
+SELECT s.load_year, s.dist_code_key, d.dist_code_label, s.paid, s.uses, s.lines
+FROM s LEFT JOIN ({DIM_DISTRIBUTION_CODE_SQL}) d ON d.dist_code_key = s.dist_code_key
+"""
+
+HOLDER_NAME_PAYOUTS_SQL = f"""
+WITH s AS (SELECT load_year, ice_ip_name_key, {_m('sum(amount_distributed)')} AS paid,
+                  count(*) AS lines
+           FROM {FP} WHERE ice_ip_name_key IS NOT NULL GROUP BY 1, 2)
+SELECT s.load_year, s.ice_ip_name_key, d.ip_name_label, d.ip_base_key, s.paid, s.lines
+FROM s LEFT JOIN ({DIM_HOLDER_NAME_SQL}) d ON d.ip_name_key = s.ice_ip_name_key
+"""
+
+RESERVATION_RELEASE_BY_YEAR_SQL = f"""
+SELECT load_year, year(settled_date) AS settled_year, {_m('sum(reserved_amount)')} AS released,
+       {_m('sum(amount_to_distribute)')} AS gross, count(*) AS lines
+FROM {FR} WHERE settled_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -79,6 +79,11 @@ CASES = {
     "analogy_chain_roots": (lineage.analogy_chain_roots, rsql.ANALOGY_CHAIN_ROOTS_SQL),
     "work_original_roots": (lineage.work_original_roots, rsql.WORK_ORIGINAL_ROOTS_SQL),
     "payout_by_code_group": (reports.payout_by_code_group, rsql.PAYOUT_BY_CODE_GROUP_SQL),
+    "payout_by_distribution_code": (reports.payout_by_distribution_code,
+                                    rsql.PAYOUT_BY_DISTRIBUTION_CODE_SQL),
+    "holder_name_payouts": (reports.holder_name_payouts, rsql.HOLDER_NAME_PAYOUTS_SQL),
+    "reservation_release_by_year": (reports.reservation_release_by_year,
+                                    rsql.RESERVATION_RELEASE_BY_YEAR_SQL),
     "payout_by_commission_type": (reports.payout_by_commission_type,
                                   rsql.PAYOUT_BY_COMMISSION_TYPE_SQL),
     "stream_fact_payout": (payout_stream.stream_fact_payout, rsql.FP[1:-1]),
