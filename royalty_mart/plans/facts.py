@@ -48,6 +48,7 @@ from royalty_mart.plans.staging import (
     build_stg_report_works,
 )
 from royalty_mart.schemas import MONEY, PAYOUT_FACT_COLUMNS
+from royalty_mart.sources.store import materialize
 from royalty_mart.sources.tables import Inputs, scan_year
 
 # Approval codes of reserved lines that enter the reservation fact.
@@ -158,10 +159,37 @@ def replicate(df: DataFrame, times: str) -> DataFrame:
             .drop("__copy", times))
 
 
-def payout_lines_in_context(lines: DataFrame, st: StagingSet) -> DataFrame:
+@dataclass(frozen=True)
+class PayoutContext:
+    """What the payout fact joins lines to: process context, report usage, shares."""
+
+    process: DataFrame
+    usage: DataFrame
+    shares: DataFrame
+
+
+def payout_context(st: StagingSet, materialized: bool = False) -> PayoutContext:
+    """The payout fact's lookups; ``materialized`` computes them once and stores them.
+
+    A stream joins every micro-batch to these relations, so it asks for
+    them materialized: otherwise each batch would recompute the staging
+    aggregates and report-row counts from the inputs.
+    """
+    ctx = PayoutContext(
+        process=process_context(st),
+        usage=report_usage(st),
+        shares=st.deduction_shares.select(
+            F.col("load_year").alias("ds_year"), F.col("process_key").alias("ds_process"),
+            F.col("type_of_right").alias("ds_right"), "stip_share", "mem_share", "other_share"))
+    if materialized:
+        ctx = PayoutContext(*(materialize(df) for df in (ctx.process, ctx.usage, ctx.shares)))
+    return ctx
+
+
+def payout_lines_in_context(lines: DataFrame, st: StagingSet | PayoutContext) -> DataFrame:
     """Payout lines joined to process context and report usage (inner joins)."""
-    ctx = process_context(st)
-    usage = report_usage(st)
+    pc = st if isinstance(st, PayoutContext) else payout_context(st)
+    ctx, usage = pc.process, pc.usage
     with_ctx = lines.join(ctx, (lines["load_year"] == ctx["ctx_year"])
                           & (lines["processkey"] == ctx["ctx_process"]), "inner")
     return replicate(with_ctx.join(
@@ -181,12 +209,11 @@ def build_fact_payout(payout_lines: DataFrame, processes: DataFrame, deductions:
                                     staging_plans(processes, deductions, report_rows, year))
 
 
-def fact_payout_from_staging(lines: DataFrame, st: StagingSet) -> DataFrame:
-    """The payout fact over given payout lines and staging relations."""
-    joined = payout_lines_in_context(lines, st)
-    shares = st.deduction_shares.select(
-        F.col("load_year").alias("ds_year"), F.col("process_key").alias("ds_process"),
-        F.col("type_of_right").alias("ds_right"), "stip_share", "mem_share", "other_share")
+def fact_payout_from_staging(lines: DataFrame, st: StagingSet | PayoutContext) -> DataFrame:
+    """The payout fact over given payout lines and staging relations (or their context)."""
+    pc = st if isinstance(st, PayoutContext) else payout_context(st)
+    joined = payout_lines_in_context(lines, pc)
+    shares = pc.shares
     tor = norm_code("typeofright")
     full = joined.join(shares, (joined["load_year"] == shares["ds_year"])
                        & (joined["processkey"] == shares["ds_process"])

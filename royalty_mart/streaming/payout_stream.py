@@ -1,9 +1,11 @@
 """Incremental maintenance of payout tables while payout lines stream in.
 
 * ``run_stream_fact_payout``: payout lines arrive as Parquet files in a
-  folder; each micro-batch is joined to the static staging plans (a
-  stream-static join: inner joins to process context and report usage,
-  left join to deduction shares) and appended to the fact table by the
+  folder; each micro-batch is joined to the static lookups (process
+  context, report usage, deduction shares), which are computed and stored
+  once when the stream starts rather than recomputed for every batch (a
+  stream-static join: inner joins to the first two, left join to the
+  shares), and appended to the fact table by the
   Parquet file sink. The sink's commit log and the source offsets in the
   checkpoint folder make every file count exactly once across stops and
   restarts: a batch that was written but not committed is written again
@@ -21,7 +23,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from royalty_mart.plans.facts import fact_payout_from_staging, staging_plans
+from royalty_mart.plans.facts import fact_payout_from_staging, payout_context, staging_plans
 from royalty_mart.plans.loads import default_store
 from royalty_mart.schemas import MONEY_SUM, input_schema
 from royalty_mart.session import checkpoint_root
@@ -70,8 +72,9 @@ def run_stream_fact_payout(spark: SparkSession, root: str, source: str, output:
     """
     inputs = Inputs(spark, root)
     st = staging_plans(inputs.processes, inputs.deductions, inputs.report_rows)
+    context = payout_context(st, materialized=True)
     lines = payout_line_stream(spark, source, max_files_per_trigger, file_filter)
-    fact = fact_payout_from_staging(lines, st)
+    fact = fact_payout_from_staging(lines, context)
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", progress).option("path", output))
     writer = writer.trigger(availableNow=True) if available_now else writer
