@@ -140,3 +140,26 @@ def test_approx_quantiles_rank_error_within_one_percent(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_stream_fact_rerun_of_an_unrecorded_batch_adds_nothing(spark, sf0001, scratch_dir):
+    source = os.path.join(scratch_dir, "incoming")
+    lines = Inputs(spark, sf0001).payout_lines.withColumn("part", F.abs(F.hash("reportkey")) % 2)
+    for i in range(2):
+        (lines.where(F.col("part") == i).drop("part").coalesce(1)
+         .write.parquet(os.path.join(source, f"batch={i}")))
+    out, progress = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "progress")
+    ps.run_stream_fact_payout(spark, sf0001, source + "/*", out, progress,
+                              max_files_per_trigger=1).awaitTermination()
+    # Simulate a stop after the last batch's files were written but before the
+    # stream recorded the batch as done: its commit marker is missing.
+    commits = os.path.join(progress, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    ps.run_stream_fact_payout(spark, sf0001, source + "/*", out, progress,
+                              max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(out).select(*facts.PAYOUT_FACT_NAMES)
+    assert rows_of(got) == rows_of(facts.fact_payout(spark, sf0001))
