@@ -103,6 +103,7 @@ def test_display_names_trim_leading_blanks(spark):
 
 
 def test_identity_number_helpers(spark):
+    # identity and organisation numbers made up for the test
     df = spark.createDataFrame([(198001020000,), (0,)], "n bigint")
     assert [r[0] for r in df.select(birth_date_from_id("n")).collect()] == [dt.date(1980, 1, 2),
                                                                            None]
@@ -113,6 +114,7 @@ def test_identity_number_helpers(spark):
     assert [r[0] for r in df.select(duration_seconds("s")).collect()] == [3723, 0, None]
 
 
+# Member names, identity and organisation numbers below are made up for the test.
 def member(nr, mtype, **kw):
     base = {"mdmdnr": nr, "mdmdty": mtype, "mdnamn": "Berg", "mdfnmn": "Kim", "mdopnr": 0,
             "mdaudt": 0, "mdmdst": "1", "addresses": []}

@@ -50,6 +50,7 @@ def test_reloading_a_year_without_rows_empties_it_and_keeps_others(spark, scratc
 
 def test_repeated_member_fails_before_any_write(spark, scratch_dir):
     root, store = os.path.join(scratch_dir, "in"), loads.MartStore(os.path.join(scratch_dir, "mart"))
+    # a member with two main domestic addresses, made up for the test
     address = {"adadnr": 1, "adadtp": "01", "asort": "Ort", "asponr": "100 00", "auland": None}
     member = {"mdmdnr": 5, "mdmdty": "01", "mdnamn": "Berg", "addresses": [address, address]}
     write_inputs(spark, root, members=[member], **small_inputs())

@@ -34,6 +34,7 @@ def test_each_drop_reason_and_kept_lines(spark):
 
 
 def test_strict_cast_violations_found_per_value(spark):
+    # malformed durations, member numbers, codes and dates made up for the test
     works = table(spark, "work_versions", [
         {"iceworkkey": 1, "distributionkey": 1, "workduration": v}
         for v in ("00:01:00", "", None, "1:2:3", "12:3x:00", "12:3x:00")])
