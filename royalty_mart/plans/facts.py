@@ -125,8 +125,7 @@ REPORT_KEY = ["load_year", "process_key", "report_key", "report_row_key"]
 
 def counted_report_rows(st: StagingSet) -> DataFrame:
     """Report rows used per year, counted per (key, country, date of use)."""
-    return (st.report_rows.repartition(*REPORT_KEY)
-            .groupBy(*REPORT_KEY, "country_of_use", "date_of_use")
+    return (st.report_rows.groupBy(*REPORT_KEY, "country_of_use", "date_of_use")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -139,12 +138,12 @@ def report_usage(st: StagingSet) -> DataFrame:
     the rows an explicit join of the two staging relations would give. So a
     report row repeated many times never multiplies itself inside one task;
     only payout lines that match it are replicated, as the fact requires.
-    Both sides are hash-partitioned on the report-row key once, so the
-    counting and the join share that shuffle.
+    The counts are pre-aggregated map-side before any shuffle, so even a
+    copy group holding a large share of all report rows collapses to one
+    row per task instead of landing whole in one task.
     """
     rows = counted_report_rows(st)
-    works = (st.report_works.repartition(*REPORT_KEY)
-             .groupBy(*REPORT_KEY, "work_key", "duration")
+    works = (st.report_works.groupBy(*REPORT_KEY, "work_key", "duration")
              .agg(F.count(F.lit(1)).alias("n_works")))
     return rows.join(works, REPORT_KEY, "inner").select(
         F.col("load_year").alias("ru_year"), F.col("process_key").alias("ru_process"),

@@ -79,7 +79,7 @@ def test_restart_after_a_stopped_run_matches_a_clean_load(spark, sf0001, scratch
     expected = rows_of(loads.run_load_year(spark, sf0001, store=clean))
     loads.run_load_year(spark, sf0001, store=broken)
     # Leftovers a stopped run could leave: an extra data file in a year, a
-    # partial task folder, and a table never written.
+    # partial task folder, and a table holding only part of its rows.
     year_dir = os.path.join(broken.path("fact_payout"), "load_year=2017")
     spark.read.parquet(year_dir).limit(5).write.mode("append").parquet(year_dir)
     os.makedirs(os.path.join(broken.path("stg_report_rows"), "load_year=2016", "_temporary", "0"))
