@@ -70,10 +70,14 @@ YEAR_STAGING_KEYS = {
     "stg_report_rows": ["process_key", "report_key", "report_row_key"],
     "stg_report_works": ["process_key", "report_key", "report_row_key", "work_key"],
 }
-# Facts are stored ordered by date of use for date-range skipping.
+# Facts are stored ordered by date of use for date-range skipping. The keys
+# after the dates only break ties: a range partitioner cannot split rows with
+# equal keys, so without them a date (or NULL) shared by a large share of
+# the lines would be written by one task.
 FACT_KEYS = {
-    "fact_payout": ["date_of_use"],
-    "fact_reservation": ["date_of_use", "settled_date"],
+    "fact_payout": ["date_of_use", "process_key", "report_key", "report_row_key", "work_key"],
+    "fact_reservation": ["date_of_use", "settled_date", "process_key", "report_key",
+                         "report_row_key"],
 }
 # Year-independent tables and their storage order.
 WHOLE_TABLE_KEYS = {
@@ -339,7 +343,8 @@ def run_load_catalogue(spark: SparkSession, root: str,
                        store: MartStore | None = None) -> DataFrame:
     inputs = Inputs(configure(spark), root)
     store = store or default_store(spark)
-    replace_table(inputs.work_refs, store.path("catalogue_reference"), ["workkey"])
+    replace_table(inputs.work_refs, store.path("catalogue_reference"),
+                  ["workkey", "reference", "refseqnbr"])
     return read_table(spark, store.path("catalogue_reference"))
 
 
@@ -349,7 +354,8 @@ def run_load_legacy(spark: SparkSession, root: str,
     store = store or default_store(spark)
     fact = build_legacy_fact(inputs.legacy_lines, inputs.work_refs, inputs.legacy_holder_refs,
                              inputs.holder_versions)
-    replace_table(fact, store.path("fact_legacy_payout"), ["dist_key", "process_key"])
+    replace_table(fact, store.path("fact_legacy_payout"),
+                  ["dist_key", "process_key", "report_key", "report_row_key"])
     return read_table(spark, store.path("fact_legacy_payout"))
 
 
