@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_matches_sql
 from royalty_mart.plans import (
     dimensions,
+    loads_sql,
     dimensions_sql as dsql,
     legacy,
     lineage,
@@ -84,6 +85,10 @@ CASES = {
     "holder_name_payouts": (reports.holder_name_payouts, rsql.HOLDER_NAME_PAYOUTS_SQL),
     "reservation_release_by_year": (reports.reservation_release_by_year,
                                     rsql.RESERVATION_RELEASE_BY_YEAR_SQL),
+    "load_staging": (loads.load_staging, loads_sql.LOAD_STAGING_SQL),
+    "load_dimensions": (loads.load_dimensions, loads_sql.LOAD_DIMENSIONS_SQL),
+    "load_year": (loads.load_year, loads_sql.LOAD_YEAR_SQL),
+    "restart_year_load": (loads.restart_year_load, loads_sql.RESTART_YEAR_LOAD_SQL),
     "payout_by_commission_type": (reports.payout_by_commission_type,
                                   rsql.PAYOUT_BY_COMMISSION_TYPE_SQL),
     "stream_fact_payout": (payout_stream.stream_fact_payout, rsql.FP[1:-1]),
