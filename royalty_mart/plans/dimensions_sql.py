@@ -292,3 +292,44 @@ SELECT s.iceipbasekey AS ice_ip_base_key, s.names, s.first_dist, s.last_dist, l.
 FROM span s JOIN latest l ON l.iceipbasekey = s.iceipbasekey
 WHERE s.names >= 2
 """
+
+DIM_DISTRIBUTION_SQL = """
+WITH d AS (SELECT distributionkey AS dist_key, max(load_year) AS load_year,
+                  max(distributioncodegrouptodate) AS dist_date,
+                  count(DISTINCT processkey) AS process_count
+           FROM processes GROUP BY distributionkey)
+SELECT dist_key, 'Avräkning ' || CAST(load_year AS VARCHAR) AS dist_desc,
+       'Avräkning ' || CAST(load_year AS VARCHAR) || ' (' || CAST(dist_key AS VARCHAR) || ')'
+           AS dist_label,
+       'Avräkning ' || CAST(load_year AS VARCHAR) || ' -- ' || CAST(dist_date AS VARCHAR)
+           || ' (' || CAST(dist_key AS VARCHAR) || ')' AS dist_date_label,
+       dist_date, load_year, process_count, -1 AS dist_event_key,
+       'Ej kopplade avräkningar' AS dist_event_desc, DATE '2200-01-01' AS dist_event_order_date
+FROM d
+"""
+
+DIM_LEGACY_DISTRIBUTION_SQL = """
+SELECT distributionkey AS dist_key, CAST(NULL AS VARCHAR) AS dist_desc,
+       CAST(NULL AS VARCHAR) AS dist_label, CAST(NULL AS DATE) AS dist_date,
+       '<Saknar datum>' AS dist_date_label,
+       string_agg(DISTINCT distributionareacode, ',' ORDER BY distributionareacode) AS area_codes,
+       count(DISTINCT processkey) AS process_count, count(*) AS line_count
+FROM legacy_lines GROUP BY distributionkey
+"""
+
+DIM_LEGACY_PROCESS_SQL = """
+SELECT processkey AS process_key, max(distributionkey) AS dist_key,
+       max(distributionareacode) AS dist_area_code_key, CAST(NULL AS INTEGER) AS dist_code_group_key,
+       CAST(NULL AS VARCHAR) AS dist_code_group_desc, CAST(NULL AS DATE) AS from_date,
+       CAST(NULL AS DATE) AS to_date, CAST(NULL AS VARCHAR) AS phase,
+       CAST(NULL AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS comment
+FROM legacy_lines GROUP BY processkey
+"""
+
+DIM_MANDATE_SQL = """
+SELECT DISTINCT mandateid AS mandate_id, CAST(NULL AS VARCHAR) AS mandate_name,
+       CAST(NULL AS VARCHAR) AS mandate_rights, CAST(NULL AS VARCHAR) AS type_of_rule,
+       CAST(NULL AS INTEGER) AS rule_prio, CAST(NULL AS VARCHAR) AS all_writers,
+       CAST(NULL AS VARCHAR) AS incl_writer
+FROM legacy_lines WHERE mandateid IS NOT NULL
+"""

@@ -85,6 +85,11 @@ CASES = {
     "holder_name_payouts": (reports.holder_name_payouts, rsql.HOLDER_NAME_PAYOUTS_SQL),
     "reservation_release_by_year": (reports.reservation_release_by_year,
                                     rsql.RESERVATION_RELEASE_BY_YEAR_SQL),
+    "dim_distribution": (dimensions.dim_distribution, dsql.DIM_DISTRIBUTION_SQL),
+    "dim_legacy_distribution": (dimensions.dim_legacy_distribution,
+                                dsql.DIM_LEGACY_DISTRIBUTION_SQL),
+    "dim_legacy_process": (dimensions.dim_legacy_process, dsql.DIM_LEGACY_PROCESS_SQL),
+    "dim_mandate": (dimensions.dim_mandate, dsql.DIM_MANDATE_SQL),
     "load_staging": (loads.load_staging, loads_sql.LOAD_STAGING_SQL),
     "load_dimensions": (loads.load_dimensions, loads_sql.LOAD_DIMENSIONS_SQL),
     "load_year": (loads.load_year, loads_sql.LOAD_YEAR_SQL),
