@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from royalty_mart.plans.facts import fact_payout_from_staging, payout_context, staging_plans
 from royalty_mart.plans.loads import default_store
 from royalty_mart.schemas import MONEY_SUM, input_schema
-from royalty_mart.session import checkpoint_root
+from royalty_mart.session import checkpoint_base
 from royalty_mart.sources.store import read_table
 from royalty_mart.sources.tables import Inputs
 
@@ -56,10 +56,14 @@ def source_tag(source: str) -> str:
 
 
 def progress_folder(spark: SparkSession, name: str, store_root: str) -> str:
-    """Where a stream keeps its progress: the cluster's checkpoint folder if named."""
-    shared = checkpoint_root(spark)
-    base = shared if shared else f"{store_root.rstrip('/')}/_progress"
-    return f"{base.rstrip('/')}/{name}"
+    """Where a stream keeps its progress, stable across application restarts.
+
+    The cluster's configured checkpoint folder if one is named (not the
+    per-application subfolder Spark makes under it), else beside the store.
+    """
+    shared = checkpoint_base(spark)
+    base = f"{shared}/royalty_mart" if shared else f"{store_root.rstrip('/')}/_progress"
+    return f"{base}/{name}"
 
 
 def run_stream_fact_payout(spark: SparkSession, root: str, source: str, output: str,
