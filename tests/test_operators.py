@@ -49,3 +49,31 @@ def test_distinct_list_sorted_with_trailing_separator(spark):
                                "k int, v string")
     got = {r.k: r.lst for r in distinct_list(df, ["k"], "v", "lst").collect()}
     assert got == {1: "B;c;"}
+
+
+def test_store_round_trips(spark, scratch_dir):
+    import os
+
+    from royalty_mart.sources.store import (
+        append_rows,
+        check_unique,
+        read_table,
+        read_year,
+        replace_table,
+        replace_year,
+        replace_years,
+    )
+    df = spark.createDataFrame([(2016, 2, "b"), (2017, 1, "a"), (2017, 3, "c")],
+                               "load_year int, k int, v string")
+    whole = os.path.join(scratch_dir, "whole")
+    replace_table(df, whole, ["k"])
+    append_rows(df.where("k = 1"), whole, ["k"])
+    assert sorted(tuple(r) for r in read_table(spark, whole).collect()) == [
+        (2016, 2, "b"), (2017, 1, "a"), (2017, 1, "a"), (2017, 3, "c")]
+    assert [tuple(r) for r in check_unique(read_table(spark, whole), ["k"]).collect()] == [(1, 2)]
+    yearly = os.path.join(scratch_dir, "yearly")
+    assert replace_years(df, yearly, [2016, 2017], ["k"]) == {2016: 1, 2017: 2}
+    replace_year(df.where("k = 3"), yearly, 2017, ["k"])
+    assert [tuple(r) for r in read_year(spark, yearly, 2017).select("load_year", "k").collect()] \
+        == [(2017, 3)]
+    assert sorted(r.k for r in read_table(spark, yearly).collect()) == [2, 3]
