@@ -74,16 +74,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def checkpoint_base(spark: SparkSession) -> str | None:
-    """The configured shared checkpoint folder itself, stable across applications.
-
-    ``checkpoint_root`` is the per-application subfolder Spark creates under
-    it; progress that must outlive the application (streams) goes here.
-    """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return conf.rstrip("/") if conf else None
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """Root under which the mart's tables are stored by default."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/royalty_mart"

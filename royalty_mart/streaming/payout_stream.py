@@ -20,13 +20,13 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from royalty_mart.plans.facts import fact_payout_from_staging, payout_context, staging_plans
 from royalty_mart.plans.loads import default_store
-from royalty_mart.schemas import MONEY_SUM, input_schema
-from royalty_mart.session import checkpoint_base
+from royalty_mart.schemas import MONEY_SUM, PAYOUT_FACT_COLUMNS, input_schema
 from royalty_mart.sources.store import read_table
 from royalty_mart.sources.tables import Inputs
 
@@ -55,15 +55,22 @@ def source_tag(source: str) -> str:
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
 
 
-def progress_folder(spark: SparkSession, name: str, store_root: str) -> str:
-    """Where a stream keeps its progress, stable across application restarts.
+def progress_folder(name: str, store_root: str) -> str:
+    """Where a stream keeps its progress: beside its output in the store.
 
-    The cluster's configured checkpoint folder if one is named (not the
-    per-application subfolder Spark makes under it), else beside the store.
+    Progress and output must live and go together: progress kept elsewhere
+    could outlive a replaced output, and a restart would then skip files
+    whose rows are no longer there.
     """
-    shared = checkpoint_base(spark)
-    base = f"{shared}/royalty_mart" if shared else f"{store_root.rstrip('/')}/_progress"
-    return f"{base}/{name}"
+    return f"{store_root.rstrip('/')}/_progress/{name}"
+
+
+def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The stream's output table; empty (with its schema) before the first batch."""
+    try:
+        return read_table(spark, path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def run_stream_fact_payout(spark: SparkSession, root: str, source: str, output: str,
@@ -116,10 +123,10 @@ def stream_fact_payout(spark: SparkSession, root: str) -> DataFrame:
     name = f"stream_fact_payout/{source_tag(root)}"
     output = store.path(name)
     query = run_stream_fact_payout(
-        spark, root, root, output, progress_folder(spark, name, store.root),
-        file_filter=PAYOUT_FILES)
+        spark, root, root, output, progress_folder(name, store.root), file_filter=PAYOUT_FILES)
     query.awaitTermination()
-    return read_table(spark, output)
+    return _read_output(spark, output, ", ".join(f"{n} {t}" for n, t in PAYOUT_FACT_COLUMNS)
+                        + ", load_year int")
 
 
 def stream_payout_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +135,7 @@ def stream_payout_totals(spark: SparkSession, root: str) -> DataFrame:
     name = f"stream_payout_totals/{source_tag(root)}"
     output = store.path(name)
     query = run_stream_payout_totals(
-        spark, root, output, progress_folder(spark, name, store.root),
-        file_filter=PAYOUT_FILES)
+        spark, root, output, progress_folder(name, store.root), file_filter=PAYOUT_FILES)
     query.awaitTermination()
-    return read_table(spark, output)
+    return _read_output(spark, output,
+                        "load_year int, process_key bigint, lines bigint, amount_sum decimal(28,4)")
