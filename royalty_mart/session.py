@@ -16,6 +16,8 @@ its own resources); ``local_session`` builds a local one for tests and timing.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 MART_SETTINGS = {
@@ -50,6 +52,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
@@ -74,6 +77,22 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def require_checkpoint_root(spark: SparkSession) -> str:
+    """The checkpoint folder, for jobs that store intermediate rows.
+
+    A local session without one gets a temporary folder. On a cluster the
+    folder must be shared by all executors, so it has to be named.
+    """
+    found = checkpoint_root(spark)
+    if found:
+        return found
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver "
+                           "and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="royalty-mart-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root under which the mart's tables are stored by default."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/royalty_mart"

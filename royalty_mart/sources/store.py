@@ -14,14 +14,13 @@ readers skip row groups on key and date filters.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from royalty_mart.session import checkpoint_root, warehouse_root
+from royalty_mart.session import require_checkpoint_root
 
 
 class UniqueKeyViolation(RuntimeError):
@@ -118,18 +117,13 @@ def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back, with its lineage cut.
+    """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``) when one
-    is named; otherwise the rows are written as a Parquet table under the
-    mart's store, which lives with the warehouse on shared storage.
+    Spark deletes the stored rows once nothing refers to them when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    spark = df.sparkSession
-    if checkpoint_root(spark):
-        return df.checkpoint(eager=True)
-    path = f"{warehouse_root(spark)}/_lineage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    require_checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
