@@ -23,6 +23,9 @@ PROFILE_SIZE = 300
 
 UNKNOWN = "und"
 
+#: Characters of texts whose n-grams are counted at a time.
+COUNTED_CHARS = 1 << 20
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
@@ -50,8 +53,9 @@ def ranked(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZE) -> n
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            grams, counts = ngrams("\n".join(texts))
-            yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+            for _, some in texts.groupby(texts.str.len().cumsum() // COUNTED_CHARS):
+                grams, counts = ngrams("\n".join(some))
+                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
 
 def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
