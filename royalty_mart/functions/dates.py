@@ -62,13 +62,17 @@ def org_number(id_number: Column | str) -> Column:
 def duration_seconds(hms: Column | str) -> Column:
     """``HH:MM:SS`` text to seconds, read by position; ``''`` is 0.
 
-    Non-digits at those positions make the query fail (ANSI cast).
+    Anything but digits at those positions makes the query fail.
     """
     s = _c(hms)
+
+    def part(at: int) -> Column:
+        two = F.substring(s, at, 2)
+        wrong = F.raise_error(F.concat(F.lit("not a duration: "), s)).cast("int")
+        return F.when(two.rlike("^[0-9]{2}$") | two.isNull(), two.cast("int")).otherwise(wrong)
+
     return F.when(s == "", F.lit(0)).otherwise(
-        F.substring(s, 1, 2).cast("int") * 3600
-        + F.substring(s, 4, 2).cast("int") * 60
-        + F.substring(s, 7, 2).cast("int"))
+        part(1) * 3600 + part(4) * 60 + part(7))
 
 
 def is_valid_yyyymmdd(n: Column | str) -> Column:

@@ -39,7 +39,7 @@ def _cut_lineage(df: DataFrame, round_no: int) -> DataFrame:
     return materialize(df)
 
 
-def reachable_ends(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reachable_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, end, hops) for every node of ``nodes`` and end reachable from it.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` (distinct,
@@ -54,7 +54,7 @@ def reachable_ends(nodes: DataFrame, edges: DataFrame, max_rounds: int | None =
     known = ends
     stats = known.agg(F.count(F.lit(1)), F.sum("hops")).first()
     rounds = 0
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         rounds += 1
         step = (e.join(known, e["dst"] == known["node"])
                 .select(F.col("src").alias("node"), "end", (F.col("hops") + 1).alias("hops")))

@@ -25,7 +25,7 @@ from royalty_mart.functions.dates import quarter_align
 from royalty_mart.operators import key_domain, latest_snapshot
 from royalty_mart.operators.relational import routed_lookup
 from royalty_mart.plans.members import STG_MEMBER_COLUMNS, build_stg_member
-from royalty_mart.plans.staging import build_stg_work_grading
+from royalty_mart.plans.staging import build_stg_work_grading, stg_work_grading
 from royalty_mart.sources.tables import Inputs, code_list
 
 OTHER_AREA_GROUP = "Övriga"
@@ -435,8 +435,8 @@ def dim_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_work(spark: SparkSession, root: str) -> DataFrame:
-    """Works from their latest distribution with grading."""
-    return build_dim_work(Inputs(spark, root).work_versions)
+    """Works from their latest distribution with grading; fails when a work has two gradings."""
+    return build_dim_work(Inputs(spark, root).work_versions, stg_work_grading(spark, root))
 
 
 def dim_production(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ from royalty_mart.plans.staging import (
 )
 from royalty_mart.session import configure, warehouse_root
 from royalty_mart.sources.store import (
+    exclusive,
     UniqueKeyViolation,
     assert_unique,
     check_unique,
@@ -204,10 +206,17 @@ def whole_table_plans(spark: SparkSession, inputs: Inputs) -> dict[str, DataFram
     }
 
 
-def stored_staging(spark: SparkSession, store: MartStore, years: list[int]) -> StagingSet:
-    """The staging tables of ``years`` as written to the store."""
+def stored_staging(spark: SparkSession, inputs: Inputs, store: MartStore,
+                   years: list[int]) -> StagingSet:
+    """The staging tables of ``years`` as written to the store.
+
+    A table without rows has no files to tell its columns; its plan does.
+    """
+    plans = year_staging_plans(inputs)
+
     def t(name: str) -> DataFrame:
-        return read_table(spark, store.path(name)).where(F.col("load_year").isin(*years))
+        return (spark.read.schema(plans[name].schema).parquet(store.path(name))
+                .where(F.col("load_year").isin(*years)))
     return StagingSet(
         approved=t("stg_approved_process"), commission=t("stg_commission"),
         report_process=t("stg_report_process"), deduction_shares=t("stg_deduction_shares"),
@@ -271,7 +280,7 @@ def whole_table_tasks(spark: SparkSession, inputs: Inputs, store: MartStore,
 
 def write_year_facts(spark: SparkSession, inputs: Inputs, store: MartStore,
                      years: list[int]) -> list[tuple]:
-    st = stored_staging(spark, store, years)
+    st = stored_staging(spark, inputs, store, years)
     plans = {
         "fact_payout": fact_payout_from_staging(inputs.payout_lines, st),
         "fact_reservation": fact_reservation_from_staging(inputs.reserved_lines, st),
@@ -291,6 +300,17 @@ def _result(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs
 
+def one_at_a_time(job):
+    """Let ``job`` change a store only while no other load does."""
+    @wraps(job)
+    def run(spark: SparkSession, root: str, *args, store: MartStore | None = None, **kwargs):
+        store = store or default_store(spark)
+        with exclusive(spark, store.root):
+            return job(spark, root, *args, store=store, **kwargs)
+    return run
+
+
+@one_at_a_time
 def run_load_staging(spark: SparkSession, root: str, years: list[int] | None = None,
                      store: MartStore | None = None) -> DataFrame:
     """Write the per-year staging tables of ``years`` and the two whole ones."""
@@ -303,6 +323,7 @@ def run_load_staging(spark: SparkSession, root: str, years: list[int] | None = N
     return _result(spark, rows)
 
 
+@one_at_a_time
 def run_load_dimensions(spark: SparkSession, root: str,
                         store: MartStore | None = None) -> DataFrame:
     inputs = Inputs(configure(spark), root)
@@ -311,6 +332,7 @@ def run_load_dimensions(spark: SparkSession, root: str,
     return _result(spark, _run(whole_table_tasks(spark, inputs, store)))
 
 
+@one_at_a_time
 def run_load_year(spark: SparkSession, root: str, years: list[int] | None = None,
                   store: MartStore | None = None) -> DataFrame:
     """Load the given years (default: every year on payout lines).
@@ -336,9 +358,10 @@ def run_restart_year_load(spark: SparkSession, root: str, years: list[int] | Non
     exactly as after one uninterrupted run and a second restart changes
     nothing.
     """
-    return run_load_year(spark, root, years, store)
+    return run_load_year(spark, root, years, store=store)
 
 
+@one_at_a_time
 def run_load_catalogue(spark: SparkSession, root: str,
                        store: MartStore | None = None) -> DataFrame:
     inputs = Inputs(configure(spark), root)
@@ -348,6 +371,7 @@ def run_load_catalogue(spark: SparkSession, root: str,
     return read_table(spark, store.path("catalogue_reference"))
 
 
+@one_at_a_time
 def run_load_legacy(spark: SparkSession, root: str,
                     store: MartStore | None = None) -> DataFrame:
     inputs = Inputs(configure(spark), root)

@@ -116,11 +116,10 @@ def build_strict_cast_violations(work_versions: DataFrame, holder_versions: Data
         member_checks.append((c, v.cast("string"),
                               v.isNotNull() & (v != 0) & ~is_valid_yyyymmdd(v)))
     mem = _violations(members, "members", member_checks)
-    full = (processes.select(F.explode("commissions").alias("c"))
-            .where(F.col("c.commissionpercent") == 100)
+    full = (processes.where(F.exists("commissions", lambda c: c["commissionpercent"] == 100))
             .select(F.lit("processes").alias("table_name"),
                     F.lit("commissionpercent").alias("column_name"),
-                    F.col("c.commissionpercent").cast("string").alias("value")))
+                    F.lit("100.00").alias("value")))
     return (works.unionByName(holders).unionByName(mem).unionByName(full)
             .groupBy("table_name", "column_name", "value")
             .agg(F.count(F.lit(1)).alias("occurrences")))

@@ -296,8 +296,8 @@ def build_payout_by_commission_type(fact: DataFrame, dim_commission_type: DataFr
     sums = fact.groupBy("load_year", "commission_type_key").agg(
         _sum("amount_to_distribute", "gross"), _sum("commission_amount", "commission"),
         _lines())
-    dim = dim_commission_type.select(F.col("commission_type_key").alias("t_key"),
-                                     "commission_type_label")
+    dim = dim_commission_type.groupBy(F.col("commission_type_key").alias("t_key")).agg(
+        F.min("commission_type_label").alias("commission_type_label"))
     return (sums.join(dim, sums["commission_type_key"] == dim["t_key"], "left")
             .select("load_year", "commission_type_key", "commission_type_label", "gross",
                     "commission", "lines"))

@@ -376,7 +376,9 @@ WITH s AS (SELECT load_year, commission_type_key, {_m('sum(amount_to_distribute)
            FROM {FP} GROUP BY 1, 2)
 SELECT s.load_year, s.commission_type_key, d.commission_type_label, s.gross, s.commission,
        s.lines
-FROM s LEFT JOIN ({DIM_COMMISSION_TYPE_SQL}) d ON d.commission_type_key = s.commission_type_key
+FROM s LEFT JOIN (SELECT commission_type_key, min(commission_type_label) AS commission_type_label
+                  FROM ({DIM_COMMISSION_TYPE_SQL}) GROUP BY 1) d
+       ON d.commission_type_key = s.commission_type_key
 """
 
 PAYOUT_BY_DISTRIBUTION_CODE_SQL = f"""

@@ -14,8 +14,12 @@ readers skip row groups on key and date filters.
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +130,47 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: A lock that was not renewed for so many seconds belongs to a load that died.
+LOCK_SECONDS = 60
+
+
+@contextmanager
+def exclusive(spark: SparkSession, root: str):
+    """Hold the lock of the store at ``root``; waits while another load holds it.
+
+    The lock is a file beside the store, so it also holds between applications.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}.lock")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    while True:
+        try:
+            files.create(path, False).close()
+            break
+        except Py4JJavaError:
+            try:
+                age = time.time() - files.getFileStatus(path).getModificationTime() / 1000
+            except Py4JJavaError:  # released meanwhile
+                continue
+            if age > LOCK_SECONDS:
+                files.create(path, True).close()
+                break
+            time.sleep(0.5)
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(LOCK_SECONDS / 4):
+            files.setTimes(path, int(time.time() * 1000), -1)
+
+    keeper = threading.Thread(target=renew, daemon=True)
+    keeper.start()
+    try:
+        yield
+    finally:
+        done.set()
+        keeper.join()
+        files.delete(path, False)
+
+
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their row counts.
 

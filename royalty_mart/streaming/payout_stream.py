@@ -50,6 +50,20 @@ def payout_line_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
+def payout_files(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """The folder to stream payout lines under ``root`` from, and the file names to take.
+
+    A dataset of part files is a folder of its own; a single file lies beside
+    other tables.
+    """
+    dataset = f"{root.rstrip('/')}/payout_lines.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(dataset)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return dataset, None
+    return root, PAYOUT_FILES
+
+
 def source_tag(source: str) -> str:
     """A short stable name for an input folder, so two sources never share a table."""
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
@@ -122,8 +136,9 @@ def stream_fact_payout(spark: SparkSession, root: str) -> DataFrame:
     store = default_store(spark)
     name = f"stream_fact_payout/{source_tag(root)}"
     output = store.path(name)
+    source, names = payout_files(spark, root)
     query = run_stream_fact_payout(
-        spark, root, root, output, progress_folder(name, store.root), file_filter=PAYOUT_FILES)
+        spark, root, source, output, progress_folder(name, store.root), file_filter=names)
     query.awaitTermination()
     return _read_output(spark, output, ", ".join(f"{n} {t}" for n, t in PAYOUT_FACT_COLUMNS)
                         + ", load_year int")
@@ -134,8 +149,9 @@ def stream_payout_totals(spark: SparkSession, root: str) -> DataFrame:
     store = default_store(spark)
     name = f"stream_payout_totals/{source_tag(root)}"
     output = store.path(name)
+    source, names = payout_files(spark, root)
     query = run_stream_payout_totals(
-        spark, root, output, progress_folder(name, store.root), file_filter=PAYOUT_FILES)
+        spark, source, output, progress_folder(name, store.root), file_filter=names)
     query.awaitTermination()
     return _read_output(spark, output,
                         "load_year int, process_key bigint, lines bigint, amount_sum decimal(28,4)")

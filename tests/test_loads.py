@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import deduction, payout_line, process, report_row, table
 from conftest import rows_of
+from royalty_mart.functions.dates import duration_seconds
 from royalty_mart.plans import loads
+from royalty_mart.plans.dimensions import dim_work
 from royalty_mart.schemas import INPUT_SCHEMAS
+from royalty_mart.streaming import payout_stream
 
 
 def write_inputs(spark, root, **tables):
@@ -100,3 +104,44 @@ def test_load_result_counts_match_the_written_tables(spark, sf0001, scratch_dir)
         if r.load_year is not None:
             df = df.where(F.col("load_year") == r.load_year)
         assert df.count() == r.row_count, r.table_name
+
+
+def test_loads_started_together_on_one_store_both_finish(spark, scratch_dir):
+    root, store = os.path.join(scratch_dir, "in"), loads.MartStore(os.path.join(scratch_dir, "mart"))
+    write_inputs(spark, root, **small_inputs())
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(lambda: loads.run_load_staging(spark, root, store=store).collect()) for _ in range(2)]
+        first, second = (sorted(map(tuple, r.result()), key=str) for r in runs)
+    assert first == second
+    assert not os.path.exists(store.root + ".lock")
+
+
+def test_a_new_store_loads_without_deductions_or_any_row_of_the_year(spark, scratch_dir):
+    root, store = os.path.join(scratch_dir, "in"), loads.MartStore(os.path.join(scratch_dir, "mart"))
+    write_inputs(spark, root, **(small_inputs() | {"deductions": []}))
+    result = {(r.table_name, r.load_year): r.row_count
+              for r in loads.run_load_year(spark, root, years=[2016, 2030], store=store).collect()}
+    assert result[("stg_deduction_shares", 2016)] == 0
+    assert (result[("fact_payout", 2016)], result[("fact_payout", 2030)]) == (1, 0)
+
+
+def test_streams_read_a_dataset_of_part_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    write_inputs(spark, root, **small_inputs())
+    assert os.path.isdir(os.path.join(root, "payout_lines.parquet"))
+    assert payout_stream.stream_fact_payout(spark, root).count() == 2
+    assert sum(r["lines"] for r in payout_stream.stream_payout_totals(spark, root).collect()) == 2
+
+
+def test_a_work_with_two_gradings_stops_the_work_dimension(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    grades = [{"localattributetype": 2, "localattributevalue": v} for v in "ab"]
+    write_inputs(spark, root, work_versions=[{"iceworkkey": 1, "distributionkey": 1101, "attributes": grades}])
+    with pytest.raises(loads.UniqueKeyViolation):
+        dim_work(spark, root)
+
+
+@pytest.mark.parametrize("text", [" 1:02:03", "-1:00:00", "1"])
+def test_durations_take_digits_only(spark, text):
+    with pytest.raises(Exception, match="not a duration"):
+        spark.createDataFrame([(text,)], "t string").select(duration_seconds("t")).collect()
