@@ -9,7 +9,7 @@ source rows. Lookups into the fixed code lists are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from royalty_mart.functions import (
@@ -21,7 +21,7 @@ from royalty_mart.functions import (
     norm_code,
     whole_number_text,
 )
-from royalty_mart.functions.dates import quarter_align
+from royalty_mart.functions.dates import date_from_number, quarter_align
 from royalty_mart.operators import key_domain, latest_snapshot
 from royalty_mart.operators.relational import routed_lookup
 from royalty_mart.plans.members import STG_MEMBER_COLUMNS, build_stg_member
@@ -125,27 +125,35 @@ def build_dim_process(processes: DataFrame) -> DataFrame:
         F.col("distcomment").alias("comment"))
 
 
-def build_dim_distribution(processes: DataFrame) -> DataFrame:
-    """One row per distribution key seen on processes.
+def _dated_label(desc: Column, day: Column, key: Column) -> Column:
+    """``desc -- date (key)``; a missing date is named as such."""
+    return F.concat(desc, F.lit(" -- "), F.coalesce(day.cast("string"), F.lit(MISSING_DATE_LABEL)),
+                    F.lit(" ("), key.cast("string"), F.lit(")"))
 
-    The inputs carry no distribution descriptions or event mapping, so the
-    description is derived from the load year, the date is the last
-    code-group end date of the distribution's processes, and every
-    distribution gets the "not linked" event member.
+
+def build_dim_distribution(distributions: DataFrame) -> DataFrame:
+    """Dated own distributions and approved partner runs with their distribution event.
+
+    Partner keys are offset by one million, as the two numberings overlap, and
+    their descriptions prefixed. Distributions without an event get the "not
+    linked" one. Dates of settlement events are raised to the event's quarter.
     """
-    per_dist = processes.groupBy(F.col("distributionkey").alias("dist_key")).agg(
-        F.max("load_year").alias("load_year"),
-        F.max("distributioncodegrouptodate").alias("dist_date"),
-        F.count_distinct("processkey").alias("process_count"))
-    desc = F.concat(F.lit("Avräkning "), F.col("load_year").cast("string"))
-    return per_dist.select(
-        "dist_key", desc.alias("dist_desc"), concat_label(desc, "dist_key").alias("dist_label"),
-        F.concat(desc, F.lit(" -- "), F.col("dist_date").cast("string"), F.lit(" ("),
-                 F.col("dist_key").cast("string"), F.lit(")")).alias("dist_date_label"),
-        "dist_date", "load_year", "process_count",
-        F.lit(NO_EVENT_KEY).alias("dist_event_key"),
-        F.lit(NO_EVENT_DESC).alias("dist_event_desc"),
-        F.lit(NO_EVENT_ORDER_DATE).cast("date").alias("dist_event_order_date"))
+    partner = F.col("partner") == 1
+    runs = partner & (F.rtrim("status") == SECOND_SOURCE_APPROVED) & F.rtrim("stage").isin(*SECOND_SOURCE_RUN_TYPES)
+    found = distributions.where(runs | (~partner & F.col("distributiondate").isNotNull())).select(
+        (F.col("distributionkey") + F.when(partner, SECOND_SOURCE_OFFSET).otherwise(0)).alias("dist_key"),
+        F.concat(F.when(partner, SECOND_SOURCE_PREFIX).otherwise(""), "description").alias("dist_desc"),
+        F.to_date("distributiondate").alias("dist_date"),
+        F.coalesce("disteventkey", F.lit(NO_EVENT_KEY)).alias("dist_event_key"),
+        F.coalesce("disteventdesc", F.lit(NO_EVENT_DESC)).alias("dist_event_desc"),
+        F.coalesce("disteventorderdate", F.lit(NO_EVENT_ORDER_DATE).cast("date")).alias("dist_event_order_date"))
+    desc, day, key = F.col("dist_desc"), F.col("dist_date"), F.col("dist_key")
+    settlement = F.lower("dist_event_desc").startswith(ALIGNED_EVENT_PREFIX.lower())
+    return found.select(
+        "dist_key", "dist_desc", concat_label(desc, key).alias("dist_label"),
+        _dated_label(desc, day, key).alias("dist_date_label"), "dist_date",
+        "dist_event_key", "dist_event_desc", "dist_event_order_date",
+        quarter_align(day, F.col("dist_event_order_date"), settlement).alias("dist_date_aligned"))
 
 
 # Distribution runs of the second source are keyed from this offset, and
@@ -201,9 +209,8 @@ def build_distribution_calendar(distributions: DataFrame, second_source_runs: Da
     order_date = F.coalesce(F.col("e_date"), F.lit(NO_EVENT_ORDER_DATE).cast("date"))
     return j.select(
         "dist_key", "dist_desc", concat_label("dist_desc", "dist_key").alias("dist_label"),
-        F.concat(F.col("dist_desc"), F.lit(" -- "), day.cast("string"), F.lit(" ("),
-                 F.col("dist_key").cast("string"), F.lit(")")).alias("dist_date_label"),
-        day.alias("dist_date"), "dist_event_key", desc.alias("dist_event_desc"),
+        _dated_label(F.col("dist_desc"), day, F.col("dist_key")).alias("dist_date_label"),
+        day.alias("dist_date"), F.coalesce("e_key", F.lit(NO_EVENT_KEY)).alias("dist_event_key"), desc.alias("dist_event_desc"),
         order_date.alias("dist_event_order_date"),
         quarter_align(day, F.col("e_date"), F.col("e_desc").startswith(ALIGNED_EVENT_PREFIX))
         .alias("dist_date_aligned"))
@@ -345,54 +352,45 @@ def build_dim_holder_name(holder_versions: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- legacy dims
 
-def build_dim_legacy_distribution(legacy_lines: DataFrame) -> DataFrame:
-    """One row per legacy distribution key.
-
-    The ledger lines carry no description or date of their distribution, so
-    those are NULL and the date label prints the missing-date text; the
-    areas, processes and lines of the distribution describe it instead.
-    """
+def build_dim_legacy_distribution(legacy_lines: DataFrame, register: DataFrame) -> DataFrame:
+    """One row per distribution key on legacy lines, described by the register where it has the key."""
     per_dist = legacy_lines.groupBy(F.col("distributionkey").alias("dist_key")).agg(
         F.concat_ws(",", F.array_sort(F.collect_set("distributionareacode"))).alias("area_codes"),
         F.count_distinct("processkey").alias("process_count"),
         F.count(F.lit(1)).alias("line_count"))
-    return per_dist.select(
-        "dist_key", F.lit(None).cast("string").alias("dist_desc"),
-        F.lit(None).cast("string").alias("dist_label"),
-        F.lit(None).cast("date").alias("dist_date"),
-        F.lit(MISSING_DATE_LABEL).alias("dist_date_label"),
+    known = register.select(
+        F.col("distributionkey").alias("key"),
+        F.col("distributioncodegroupdescriptionswe").alias("dist_desc"),
+        date_from_number("distributiondate").alias("dist_date"))
+    desc, day, key = F.col("dist_desc"), F.col("dist_date"), F.col("dist_key")
+    return per_dist.join(known, F.col("dist_key") == F.col("key"), "left").select(
+        "dist_key", "dist_desc", concat_label(desc, key).alias("dist_label"), "dist_date",
+        _dated_label(desc, day, key).alias("dist_date_label"),
         "area_codes", "process_count", "line_count")
 
 
-def build_dim_legacy_process(legacy_lines: DataFrame) -> DataFrame:
-    """One row per legacy process key in the process dimension's shape."""
+def build_dim_legacy_process(legacy_lines: DataFrame, register: DataFrame) -> DataFrame:
+    """One row per process key on legacy lines, described by the register where it has the key."""
     per_proc = legacy_lines.groupBy(F.col("processkey").alias("process_key")).agg(
         F.max("distributionkey").alias("dist_key"),
         F.max("distributionareacode").alias("dist_area_code_key"))
-    return per_proc.select(
+    known = register.drop("distributionkey")
+    return per_proc.join(known, F.col("process_key") == F.col("processkey"), "left").select(
         "process_key", "dist_key", "dist_area_code_key",
-        F.lit(None).cast("int").alias("dist_code_group_key"),
-        F.lit(None).cast("string").alias("dist_code_group_desc"),
-        F.lit(None).cast("date").alias("from_date"), F.lit(None).cast("date").alias("to_date"),
-        F.lit(None).cast("string").alias("phase"), F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("comment"))
-
+        F.col("distributioncodegroupdescriptionswe").alias("dist_code_group_desc"),
+        F.col("distributioncodegroupfromdate").alias("from_date"),
+        F.col("distributioncodegrouptodate").alias("to_date"),
+        F.col("distributionphase").alias("phase"), F.col("distributionstatus").alias("status"))
 
-def build_dim_mandate(legacy_lines: DataFrame) -> DataFrame:
-    """One row per mandate id on legacy lines.
 
-    The inputs hold no mandate register, so the descriptive columns are NULL
-    until one is supplied.
-    """
-    ids = legacy_lines.where(F.col("mandateid").isNotNull()).select(
-        F.col("mandateid").alias("mandate_id")).distinct()
-    return ids.select(
-        "mandate_id", F.lit(None).cast("string").alias("mandate_name"),
-        F.lit(None).cast("string").alias("mandate_rights"),
-        F.lit(None).cast("string").alias("type_of_rule"),
-        F.lit(None).cast("int").alias("rule_prio"),
-        F.lit(None).cast("string").alias("all_writers"),
-        F.lit(None).cast("string").alias("incl_writer"))
+def build_dim_mandate(legacy_lines: DataFrame, mandates: DataFrame) -> DataFrame:
+    """One row per mandate id on legacy lines; ids that the register lacks have NULLs."""
+    ids = legacy_lines.where(F.col("mandateid").isNotNull()).select("mandateid").distinct()
+    return ids.join(mandates, "mandateid", "left").select(
+        F.col("mandateid").alias("mandate_id"), F.col("mandatename").alias("mandate_name"),
+        F.col("mandaterights").alias("mandate_rights"), F.col("typeofrule").alias("type_of_rule"),
+        F.col("ruleprio").alias("rule_prio"), F.col("allwriters").alias("all_writers"),
+        F.col("inclwriter").alias("incl_writer"))
 
 
 # --------------------------------------------------------------------------- queries
@@ -419,7 +417,7 @@ def dim_process(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_distribution(spark: SparkSession, root: str) -> DataFrame:
     """One row per distribution key with description, date and event."""
-    return build_dim_distribution(Inputs(spark, root).processes)
+    return build_dim_distribution(Inputs(spark, root).distributions)
 
 
 def dim_society(spark: SparkSession, root: str) -> DataFrame:
@@ -482,15 +480,18 @@ def dim_reserve_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_mandate(spark: SparkSession, root: str) -> DataFrame:
-    """Mandate ids used by legacy lines."""
-    return build_dim_mandate(Inputs(spark, root).legacy_lines)
+    """Mandates that legacy lines are paid under."""
+    i = Inputs(spark, root)
+    return build_dim_mandate(i.legacy_lines, i.mandates)
 
 
 def dim_legacy_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy distribution keys."""
-    return build_dim_legacy_distribution(Inputs(spark, root).legacy_lines)
+    """Distributions of the legacy ledger."""
+    i = Inputs(spark, root)
+    return build_dim_legacy_distribution(i.legacy_lines, i.legacy_distributions)
 
 
 def dim_legacy_process(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy process keys."""
-    return build_dim_legacy_process(Inputs(spark, root).legacy_lines)
+    """Processes of the legacy ledger."""
+    i = Inputs(spark, root)
+    return build_dim_legacy_process(i.legacy_lines, i.legacy_processes)

@@ -294,42 +294,53 @@ WHERE s.names >= 2
 """
 
 DIM_DISTRIBUTION_SQL = """
-WITH d AS (SELECT distributionkey AS dist_key, max(load_year) AS load_year,
-                  max(distributioncodegrouptodate) AS dist_date,
-                  count(DISTINCT processkey) AS process_count
-           FROM processes GROUP BY distributionkey)
-SELECT dist_key, 'Avräkning ' || CAST(load_year AS VARCHAR) AS dist_desc,
-       'Avräkning ' || CAST(load_year AS VARCHAR) || ' (' || CAST(dist_key AS VARCHAR) || ')'
-           AS dist_label,
-       'Avräkning ' || CAST(load_year AS VARCHAR) || ' -- ' || CAST(dist_date AS VARCHAR)
-           || ' (' || CAST(dist_key AS VARCHAR) || ')' AS dist_date_label,
-       dist_date, load_year, process_count, -1 AS dist_event_key,
-       'Ej kopplade avräkningar' AS dist_event_desc, DATE '2200-01-01' AS dist_event_order_date
-FROM d
+WITH d AS (
+    SELECT distributionkey AS k, description AS t, CAST(distributiondate AS DATE) AS day, *
+    FROM distributions WHERE partner = 0 AND distributiondate IS NOT NULL
+    UNION ALL
+    SELECT 1000000 + distributionkey, 'NCB - ' || description, CAST(distributiondate AS DATE), *
+    FROM distributions WHERE partner = 1 AND rtrim(status) = '+' AND rtrim(stage) IN ('11', '08')
+), e AS (
+    SELECT *, coalesce(disteventkey, -1) AS ek, coalesce(disteventdesc, 'Ej kopplade avräkningar') AS et,
+           coalesce(disteventorderdate, DATE '2200-01-01') AS ed FROM d
+), a AS (
+    SELECT *, make_date(year(ed), (quarter(ed) - 1) * 3 + 1, day(ed)) AS anchor FROM e
+)
+SELECT k AS dist_key, t AS dist_desc, t || ' (' || k || ')' AS dist_label,
+       t || ' -- ' || coalesce(CAST(day AS VARCHAR), '<Saknar datum>') || ' (' || k || ')' AS dist_date_label,
+       day AS dist_date, ek AS dist_event_key, et AS dist_event_desc, ed AS dist_event_order_date,
+       CASE WHEN lower(et[:9]) = 'avräkning' AND day < anchor THEN anchor ELSE day END AS dist_date_aligned
+FROM a
 """
 
 DIM_LEGACY_DISTRIBUTION_SQL = """
-SELECT distributionkey AS dist_key, CAST(NULL AS VARCHAR) AS dist_desc,
-       CAST(NULL AS VARCHAR) AS dist_label, CAST(NULL AS DATE) AS dist_date,
-       '<Saknar datum>' AS dist_date_label,
-       string_agg(DISTINCT distributionareacode, ',' ORDER BY distributionareacode) AS area_codes,
-       count(DISTINCT processkey) AS process_count, count(*) AS line_count
-FROM legacy_lines GROUP BY distributionkey
+WITH l AS (SELECT distributionkey AS k,
+                  string_agg(DISTINCT distributionareacode, ',' ORDER BY distributionareacode) AS area_codes,
+                  count(DISTINCT processkey) AS process_count, count(*) AS line_count
+           FROM legacy_lines GROUP BY 1),
+r AS (SELECT distributionkey AS k, distributioncodegroupdescriptionswe AS t,
+             CAST(strptime(CAST(distributiondate AS VARCHAR), '%Y%m%d') AS DATE) AS day
+      FROM legacy_distributions)
+SELECT l.k AS dist_key, t AS dist_desc, t || ' (' || l.k || ')' AS dist_label, day AS dist_date,
+       t || ' -- ' || coalesce(CAST(day AS VARCHAR), '<Saknar datum>') || ' (' || l.k || ')' AS dist_date_label,
+       area_codes, process_count, line_count
+FROM l LEFT JOIN r ON l.k = r.k
 """
 
 DIM_LEGACY_PROCESS_SQL = """
-SELECT processkey AS process_key, max(distributionkey) AS dist_key,
-       max(distributionareacode) AS dist_area_code_key, CAST(NULL AS INTEGER) AS dist_code_group_key,
-       CAST(NULL AS VARCHAR) AS dist_code_group_desc, CAST(NULL AS DATE) AS from_date,
-       CAST(NULL AS DATE) AS to_date, CAST(NULL AS VARCHAR) AS phase,
-       CAST(NULL AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS comment
-FROM legacy_lines GROUP BY processkey
+WITH l AS (SELECT processkey AS k, max(distributionkey) AS dist_key, max(distributionareacode) AS area
+           FROM legacy_lines GROUP BY 1)
+SELECT l.k AS process_key, l.dist_key, area AS dist_area_code_key,
+       distributioncodegroupdescriptionswe AS dist_code_group_desc,
+       distributioncodegroupfromdate AS from_date, distributioncodegrouptodate AS to_date,
+       distributionphase AS phase, distributionstatus AS status
+FROM l LEFT JOIN legacy_processes p ON p.processkey = l.k
 """
 
 DIM_MANDATE_SQL = """
-SELECT DISTINCT mandateid AS mandate_id, CAST(NULL AS VARCHAR) AS mandate_name,
-       CAST(NULL AS VARCHAR) AS mandate_rights, CAST(NULL AS VARCHAR) AS type_of_rule,
-       CAST(NULL AS INTEGER) AS rule_prio, CAST(NULL AS VARCHAR) AS all_writers,
-       CAST(NULL AS VARCHAR) AS incl_writer
-FROM legacy_lines WHERE mandateid IS NOT NULL
+SELECT l.mandateid AS mandate_id, mandatename AS mandate_name, mandaterights AS mandate_rights,
+       typeofrule AS type_of_rule, ruleprio AS rule_prio, allwriters AS all_writers,
+       inclwriter AS incl_writer
+FROM (SELECT DISTINCT mandateid FROM legacy_lines WHERE mandateid IS NOT NULL) l
+LEFT JOIN mandates m ON m.mandateid = l.mandateid
 """

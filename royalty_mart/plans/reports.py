@@ -313,6 +313,14 @@ def build_payout_by_distribution_code(fact: DataFrame, dim_code: DataFrame) -> D
             .select("load_year", "dist_code_key", "dist_code_label", "paid", "uses", "lines"))
 
 
+def build_payout_by_role(fact: DataFrame, dim_role: DataFrame) -> DataFrame:
+    """Payout per load year and creator role; roles outside the role list keep rows of their own."""
+    role = F.upper(F.trim("cae_code"))
+    sums = fact.groupBy("load_year", role.alias("role")).agg(_sum("amount_distributed", "paid"), _lines())
+    return sums.join(dim_role, sums["role"] == dim_role["cae_code"], "left").select(
+        "load_year", "role", F.col("cae_code").isNotNull().alias("in_role_list"), "paid", "lines")
+
+
 def build_holder_name_payouts(fact: DataFrame, dim_name: DataFrame) -> DataFrame:
     """Payout per holder name and load year, with every label the name dimension holds."""
     sums = (fact.where(F.col("ice_ip_name_key").isNotNull())
@@ -483,6 +491,12 @@ def payout_by_distribution_code(spark: SparkSession, root: str) -> DataFrame:
                                              build_dim_distribution_code(i.code_lists))
 
 
+def payout_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Payout per year and creator role, checked against the role list."""
+    from royalty_mart.plans.dimensions import build_dim_role
+    return build_payout_by_role(fact_payout_from(Inputs(spark, root)), build_dim_role(spark))
+
+
 def holder_name_payouts(spark: SparkSession, root: str) -> DataFrame:
     """Payout per holder name and year with the name's label and holder."""
     from royalty_mart.plans.dimensions import build_dim_holder_name

@@ -389,6 +389,16 @@ SELECT s.load_year, s.dist_code_key, d.dist_code_label, s.paid, s.uses, s.lines
 FROM s LEFT JOIN ({DIM_DISTRIBUTION_CODE_SQL}) d ON d.dist_code_key = s.dist_code_key
 """
 
+PAYOUT_BY_ROLE_SQL = f"""
+WITH s AS (SELECT load_year, upper(trim(cae_code)) AS role, {_m('sum(amount_distributed)')} AS paid,
+                  count(*) AS lines
+           FROM {FP} GROUP BY 1, 2)
+SELECT load_year, role,
+       coalesce(role IN ('A', 'AD', 'AR', 'C', 'CA', 'E', 'SA', 'SE', 'SR', 'TR'), false) AS in_role_list,
+       paid, lines
+FROM s
+"""
+
 HOLDER_NAME_PAYOUTS_SQL = f"""
 WITH s AS (SELECT load_year, ice_ip_name_key, {_m('sum(amount_distributed)')} AS paid,
                   count(*) AS lines

@@ -82,6 +82,23 @@ INPUT_SCHEMAS: dict[str, str] = {
         "listname string, code string, parentcode string, description string, "
         "description2 string"
     ),
+    "distributions": (
+        "distributionkey bigint, partner smallint, description string, "
+        "distributiondate timestamp_ntz, status string, stage string, disteventkey bigint, "
+        "disteventdesc string, disteventorderdate date"
+    ),
+    "legacy_distributions": (
+        "distributionkey bigint, distributioncodegroupdescriptionswe string, distributiondate int"
+    ),
+    "legacy_processes": (
+        "processkey bigint, distributionkey bigint, distributioncodegroupdescriptionswe string, "
+        "distributioncodegroupfromdate date, distributioncodegrouptodate date, "
+        "distributionphase string, distributionstatus string"
+    ),
+    "mandates": (
+        "mandateid bigint, mandatename string, mandaterights string, typeofrule string, "
+        "ruleprio int, allwriters string, inclwriter string"
+    ),
 }
 
 

@@ -98,6 +98,22 @@ class Inputs:
     def code_lists(self) -> DataFrame:
         return self.table("code_lists")
 
+    @cached_property
+    def distributions(self) -> DataFrame:
+        return self.table("distributions")
+
+    @cached_property
+    def legacy_distributions(self) -> DataFrame:
+        return self.table("legacy_distributions")
+
+    @cached_property
+    def legacy_processes(self) -> DataFrame:
+        return self.table("legacy_processes")
+
+    @cached_property
+    def mandates(self) -> DataFrame:
+        return self.table("mandates")
+
     def code_list(self, listname: str) -> DataFrame:
         """Rows of one code list. Code lists are a fixed, small table."""
         return code_list(self.code_lists, listname)

@@ -224,3 +224,15 @@ def test_distribution_calendar_routes_second_source_and_aligns_dates(spark):
              "disteventkey int, disteventdesc string, disteventorderdate date")
     with pytest.raises((PySparkException, CapturedException)):
         D.build_distribution_calendar(dists, runs, dist_events, run_events, bad).collect()
+
+
+def test_payout_by_role_joins_spellings_and_marks_unlisted_roles(spark):
+    from royalty_mart.plans.reports import build_payout_by_role
+    # Made-up roles: padded, in lower case, unknown, blank and missing.
+    fact = spark.createDataFrame(
+        [(2017, r, 1) for r in ("CA", " ca", "ca ", "XX", "  ", None)],
+        "load_year int, cae_code string, amount_distributed int").withColumn(
+        "amount_distributed", F.col("amount_distributed").cast("decimal(18,4)"))
+    got = {r.role: (r.in_role_list, int(r.paid), r.lines)
+           for r in build_payout_by_role(fact, D.build_dim_role(spark)).collect()}
+    assert got == {"CA": (True, 3, 3), "XX": (False, 1, 1), "": (False, 1, 1), None: (False, 1, 1)}

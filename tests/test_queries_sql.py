@@ -82,6 +82,7 @@ CASES = {
     "payout_by_code_group": (reports.payout_by_code_group, rsql.PAYOUT_BY_CODE_GROUP_SQL),
     "payout_by_distribution_code": (reports.payout_by_distribution_code,
                                     rsql.PAYOUT_BY_DISTRIBUTION_CODE_SQL),
+    "payout_by_role": (reports.payout_by_role, rsql.PAYOUT_BY_ROLE_SQL),
     "holder_name_payouts": (reports.holder_name_payouts, rsql.HOLDER_NAME_PAYOUTS_SQL),
     "reservation_release_by_year": (reports.reservation_release_by_year,
                                     rsql.RESERVATION_RELEASE_BY_YEAR_SQL),
