@@ -47,8 +47,7 @@ LABELLERS = [
 ]
 
 
-@lru_cache(maxsize=100_000)
-def _shape(shape: bytes) -> tuple[float, ...]:
+def _describe(shape: bytes) -> tuple[float, ...]:
     """What a word shape says, and its hash with longer runs of a character cut to two."""
     letters = sum(shape.count(c) for c in b"aA0")
     return (bool(shape.translate(None, b"aA0" + PROSE_MARKS)), shape.count(b"A") > 1 and b"a" not in shape,
@@ -56,6 +55,14 @@ def _shape(shape: bytes) -> tuple[float, ...]:
             crc32(re.sub(rb"(.)\1{2,}", rb"\1\1", shape, flags=re.S)) & ((1 << FEATURE_BITS) - 1))
 
 
+#: Few shapes make up most words; long ones are rare, and a cache of them would grow large.
+_describe_short = lru_cache(maxsize=10_000)(_describe)
+
+
+def _shape(shape: bytes) -> tuple[float, ...]:
+    return (_describe_short if len(shape) <= 32 else _describe)(shape)
+
+
 class TextShape:
     """The word shapes of a whole text, how many words it has, how many differ, and its top word's count."""
 
