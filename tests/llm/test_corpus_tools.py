@@ -152,6 +152,14 @@ def test_similar_lines_stay_once(spark):
     assert got[5].text == ""  # repeats document 4 in other letters
 
 
+def test_table_rows_are_compared_by_their_cells(spark):
+    rows = [" | ".join(f"cell{i}x{j}" for j in range(9)) for i in range(40)]
+    marks = "- - - - - - -"
+    docs = docs_of(spark, [*rows, rows[3], marks, marks])
+    found = {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs).collect()}
+    assert found == {41: 4}
+
+
 def test_language_and_toxicity_hold_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
