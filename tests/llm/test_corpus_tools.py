@@ -160,6 +160,20 @@ def test_table_rows_are_compared_by_their_cells(spark):
     assert found == {41: 4}
 
 
+@pytest.mark.parametrize("n", [600, 5000])
+def test_words_put_in_front_do_not_shift_a_long_line(spark, n):
+    rng = random.Random(n)
+    line = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    front = [f"v{i}" for i in range(40)]
+    edited = [w if rng.random() > 0.1 else "other" for w in line]
+    unlike = [w if rng.random() > 0.3 else "other" for w in line]
+    pairs = spark.createDataFrame([(i, " ".join(line), " ".join(b)) for i, b in enumerate(
+        [front + line, front + edited, line[40:], unlike, rng.sample(line, n)])], "i int, a string, b string")
+    coded = pairs.select("i", lines.word_string(F.col("a")).alias("a"), lines.word_string(F.col("b")).alias("b"))
+    found = {r.i: r.near for r in coded.select("i", lines.similar(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert found == {0: True, 1: True, 2: True, 3: False, 4: False}
+
+
 def test_language_and_toxicity_hold_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
