@@ -160,6 +160,20 @@ def test_table_rows_are_compared_by_their_cells(spark):
     assert found == {41: 4}
 
 
+def test_lines_with_a_fifth_of_their_words_replaced_are_found(spark):
+    rng = random.Random(8)
+    first = [[f"w{rng.randrange(10**6)}" for _ in range(n)] for n in [5, 6, 10, 15, 18, 30, 60, 200] * 25]
+    second = []
+    for line in first:
+        at = set(rng.sample(range(len(line)), len(line) // 5))
+        second.append(["other" if i in at else w for i, w in enumerate(line)])
+    docs = docs_of(spark, [" ".join(line) for line in first + second])
+    found = {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs).collect()}
+    right = [found.get(i + len(first)) == i for i in range(1, len(first) + 1)]
+    assert all(r for r, line in zip(right, first) if len(line) <= 18)
+    assert sum(right) >= 0.98 * len(right)
+
+
 @pytest.mark.parametrize("n", [600, 5000])
 def test_words_put_in_front_do_not_shift_a_long_line(spark, n):
     rng = random.Random(n)
