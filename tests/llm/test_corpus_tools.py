@@ -148,7 +148,7 @@ def test_similar_lines_stay_once(spark):
     got = {r.doc_id: r for r in lines.drop_repeated_lines(docs_of(spark, texts)).collect()}
     assert got[10].text == texts[9]
     assert got[11].text == "another own end line of words" and got[12].text == ""
-    assert got[13].text == texts[12] and got[1].text is None and got[11].kept == "x"
+    assert got[13].text == "two words" and got[1].text is None and got[11].kept == "x"
     assert got[5].text == ""  # repeats document 4 in other letters
 
 
@@ -160,6 +160,15 @@ def test_table_rows_are_compared_by_their_cells(spark):
     assert found == {41: 4}
 
 
+def test_short_lines_and_scripts_without_blanks_repeat(spark):
+    # Made up.
+    chinese = "本网站的所有内容均受版权保护未经许可不得转载"
+    texts = [chinese, "Read more", "one\ttwo\tthree\tfour\tfive\tsix", "Read less", chinese, chinese.replace("许可", "同意"),
+             "read more\r", "one\ttwo\tthree\tfour\tfive\tseven", "\n\n---\n---"]
+    found = {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs_of(spark, texts)).collect()}
+    assert found == {5: 1, 6: 1, 7: 2, 8: 3}
+
+
 def test_lines_with_a_fifth_of_their_words_replaced_are_found(spark):
     rng = random.Random(8)
     first = [[f"w{rng.randrange(10**6)}" for _ in range(n)] for n in [5, 6, 10, 15, 18, 30, 60, 200] * 25]
