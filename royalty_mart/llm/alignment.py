@@ -10,21 +10,21 @@ whole corpus shows which pairs belong together.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from royalty_mart.llm.text import table
 from royalty_mart.sources.store import materialize
@@ -43,6 +43,10 @@ BLOCK_CHARS = 1 << 20
 #: Links after which a task closes a block of documents.
 BLOCK_LINKS = 1_000_000
 
+#: How the byte-level tokenizer splits a text before it merges bytes: contractions, then
+#: letters, digits or other marks with a blank in front, then white space.
+WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 PIECE_BLANK = "▁"
 
 
@@ -104,21 +108,33 @@ def _alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _cut(ids: list[int], sizes: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids of tokens that take ``sizes`` bytes each, as 32-bit integers, cut at the byte offsets ``ends``."""
+    stops = [0, *(4 * (np.searchsorted(np.cumsum(sizes[ids]), ends) + 1)).tolist()]
+    data = np.array(ids, "<i4").tobytes()
+    return [data[i:j] for i, j in zip(stops, stops[1:])]
+
+
 class TokenAligner:
-    """Aligns a byte-level tokenizer (a) with a sentence-piece tokenizer (b)."""
+    """Aligns a byte-level tokenizer (a) with a sentence-piece tokenizer (b).
+
+    The first merges bytes in the order of its vocabulary, which is much faster done from
+    the vocabulary alone. Special tokens' strings in a text are plain text to both.
+    """
 
     def __init__(self, byte_tokenizer: str, piece_tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        self.a = Tokenizer.from_file(byte_tokenizer)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
+        with open(byte_tokenizer, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        alphabet = _alphabet()
+        known = {bytes(alphabet[c] for c in token): i for token, i in vocabulary.items()}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORD, mergeable_ranks=known, special_tokens={})
         self.b = SentencePieceProcessor(model_file=piece_tokenizer)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(PIECE_BLANK in p.lstrip(PIECE_BLANK) or "\n" in p for p in pieces):
             raise ValueError(f"{piece_tokenizer} has tokens that reach across words")
-        alphabet = _alphabet()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
+        self.a_bytes = [b""] * (max(known.values()) + 1)
+        for token, i in known.items():
+            self.a_bytes[i] = token
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(PIECE_BLANK, " ").encode()
                         for i, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in v]) for v in (self.a_bytes, self.b_bytes))
@@ -128,16 +144,30 @@ class TokenAligner:
         self.written = [f"{i}{end}" for end in ",|;" for i in ids]
 
     def _learn(self, units: list[str]) -> None:
-        """Remember the ids of both tokenizers for each unit, or None where their bytes are not those of the unit."""
-        found_a = self.a.encode_batch(units, add_special_tokens=False)
+        """Remember the ids of both tokenizers for each unit, or None where their bytes are not those of the unit.
+
+        Units are encoded as one text. Only the last may end with white space, which might
+        belong to a token of the next.
+        """
+        if not units:
+            return
+        joined = "".join(units)
+        a = self.a.encode_ordinary(joined)
         # The piece tokenizer puts a blank in front, which a line break keeps apart.
-        found_b = self.b.encode(["\n" + u for u in units], num_threads=1)
-        for unit, a, b in zip(units, found_a, found_b):
-            a, b, data = a.ids, b[2:], unit.encode()
-            kept = (b"".join(map(self.a_bytes.__getitem__, a)) == data
-                    and b"".join(map(self.b_bytes.__getitem__, b)) == data)
-            self.known[unit] = (array("i", a).tobytes(), array("i", b).tobytes()) if kept else None
-            self.known_chars += len(unit)
+        b = self.b.encode("\n" + joined)[2:]
+        data = joined.encode()
+        if (b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b))):
+            ends = np.cumsum([len(u.encode()) for u in units])
+            for unit, *ids in zip(units, *(_cut(ids, sizes, ends) for ids, sizes in ((a, self.a_sizes), (b, self.b_sizes)))):
+                self.known[unit] = tuple(ids)
+        elif len(units) == 1:
+            self.known[joined] = None
+        else:
+            half = len(units) // 2
+            self._learn(units[:half])
+            self._learn(units[half:])
+            return
+        self.known_chars += len(joined)
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Both tokenizers' ids for a blank and ``text``; None if either gives other bytes than those."""
@@ -149,7 +179,8 @@ class TokenAligner:
                 self.known.clear()
                 self.known_chars = 0
             units = UNIT.findall(text[start:end])
-            self._learn([u for u in set(units) if u not in self.known])
+            self._learn([u for u in {*units[:-1]} - {units[-1]} if u not in self.known] + [
+                u for u in units[-1:] if u not in self.known])
             ids = [self.known[u] for u in units]
             if None in ids:
                 return None

@@ -10,11 +10,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from royalty_mart.llm.alignment import TokenAligner, aligned_documents, gallop, token_groups
 
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
+BYTE_LEVEL = Tokenizer.from_file(PATHS[0])
+BYTE_LEVEL.encode_special_tokens = True
+
 # Made up for the test: odd spacing, control strings, scripts without blanks, a piece blank.
 TEXTS = [None, "", " ", "Don't stop.\n\n  Naïve  café\tøl\n", "<|endoftext|> and <s> are plain text", "日本語です\nか ", "a\x00b \x1c c",
          "a blank piece ▁ is not kept", "the the the", "the the the", "x" * 3000]
@@ -29,7 +33,7 @@ def direct(aligner, text):
     """(groups, linked id pairs) by comparing all tokens of both tokenizers, or None."""
     if not text:
         return None
-    tokens = [aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)]
+    tokens = [BYTE_LEVEL.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)]
     spans, data = [], (" " + text).encode()
     for ids, known in zip(tokens, (aligner.a_bytes, aligner.b_bytes)):
         if b"".join(known[i] for i in ids) != data:
