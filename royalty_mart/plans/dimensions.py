@@ -25,7 +25,8 @@ from royalty_mart.functions.dates import date_from_number, quarter_align
 from royalty_mart.operators import key_domain, latest_snapshot
 from royalty_mart.operators.relational import routed_lookup
 from royalty_mart.plans.members import STG_MEMBER_COLUMNS, build_stg_member
-from royalty_mart.plans.staging import build_stg_work_grading, stg_work_grading
+from royalty_mart.plans.staging import build_stg_work_grading
+from royalty_mart.sources.store import assert_unique
 from royalty_mart.sources.tables import Inputs, code_list
 
 OTHER_AREA_GROUP = "Övriga"
@@ -291,7 +292,7 @@ def build_dim_work(work_versions: DataFrame, grading: DataFrame | None = None) -
     latest = latest_snapshot(work_versions, ["iceworkkey"], "distributionkey")
     per_work = latest.groupBy("iceworkkey", "distributionkey").agg(
         F.max("worktitle").alias("work_title"),
-        F.max(duration_seconds("workduration")).alias("duration_sec"),
+        duration_seconds(F.max("workduration")).alias("duration_sec"),
         F.max("iceworkkeyorig").alias("ice_work_key_orig"))
     originals = work_versions.groupBy(
         F.col("iceworkkey").alias("o_key"), F.col("distributionkey").alias("o_dist")).agg(
@@ -393,6 +394,20 @@ def build_dim_mandate(legacy_lines: DataFrame, mandates: DataFrame) -> DataFrame
         F.col("inclwriter").alias("incl_writer"))
 
 
+def checked_dim_work(inputs: Inputs) -> DataFrame:
+    """The work dimension, once it is sure that no work has two gradings."""
+    grading = build_stg_work_grading(inputs.work_versions)
+    assert_unique(grading, ["ice_work_key"], "stg_work_grading")
+    return build_dim_work(inputs.work_versions, grading)
+
+
+def checked_dim_rights_holder(inputs: Inputs) -> DataFrame:
+    """The rights-holder dimension, once it is sure that no member has two profiles."""
+    profile = build_stg_member(inputs.members, inputs.code_lists)
+    assert_unique(profile, ["member_number"], "stg_member")
+    return build_dim_rights_holder(inputs.holder_versions, inputs.members, inputs.code_lists, profile)
+
+
 # --------------------------------------------------------------------------- queries
 
 def dim_area(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +449,7 @@ def dim_country(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_work(spark: SparkSession, root: str) -> DataFrame:
     """Works from their latest distribution with grading; fails when a work has two gradings."""
-    return build_dim_work(Inputs(spark, root).work_versions, stg_work_grading(spark, root))
+    return checked_dim_work(Inputs(spark, root))
 
 
 def dim_production(spark: SparkSession, root: str) -> DataFrame:
@@ -444,9 +459,8 @@ def dim_production(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_rights_holder(spark: SparkSession, root: str) -> DataFrame:
-    """Rights holders from their latest registration with member profile."""
-    i = Inputs(spark, root)
-    return build_dim_rights_holder(i.holder_versions, i.members, i.code_lists)
+    """Rights holders from their latest registration with member profile; fails when a member has two profiles."""
+    return checked_dim_rights_holder(Inputs(spark, root))
 
 
 def dim_holder_name(spark: SparkSession, root: str) -> DataFrame:

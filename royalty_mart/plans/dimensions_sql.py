@@ -79,10 +79,10 @@ WITH latest AS (
   SELECT iceworkkey, max(distributionkey) AS d FROM work_versions GROUP BY iceworkkey
 ), per_work AS (
   SELECT w.iceworkkey, l.d, max(w.worktitle) AS work_title,
-         max(CASE WHEN w.workduration = '' THEN 0 ELSE
-             CAST(substr(w.workduration, 1, 2) AS INTEGER) * 3600
-             + CAST(substr(w.workduration, 4, 2) AS INTEGER) * 60
-             + CAST(substr(w.workduration, 7, 2) AS INTEGER) END) AS duration_sec,
+         CASE WHEN max(w.workduration) = '' THEN 0 ELSE
+             CAST(substr(max(w.workduration), 1, 2) AS INTEGER) * 3600
+             + CAST(substr(max(w.workduration), 4, 2) AS INTEGER) * 60
+             + CAST(substr(max(w.workduration), 7, 2) AS INTEGER) END AS duration_sec,
          max(w.iceworkkeyorig) AS orig
   FROM work_versions w JOIN latest l ON w.iceworkkey = l.iceworkkey AND w.distributionkey = l.d
   GROUP BY w.iceworkkey, l.d

@@ -54,6 +54,9 @@ from royalty_mart.sources.tables import Inputs, scan_year
 # Approval codes of reserved lines that enter the reservation fact.
 RESERVATION_APPROVALS = (0, 1, 2, 5, 6, 7, 8, 9)
 
+#: In a counted fact, how many rows of the fact each row stands for.
+COPIES = "copies"
+
 PAYOUT_FACT_NAMES = [name for name, _ in PAYOUT_FACT_COLUMNS] + ["load_year"]
 RESERVATION_FACT_COLUMNS: list[tuple[str, str]] = [
     ("dist_key", "bigint"),
@@ -149,13 +152,18 @@ def report_usage(st: StagingSet) -> DataFrame:
         F.col("load_year").alias("ru_year"), F.col("process_key").alias("ru_process"),
         F.col("report_key").alias("ru_report"), F.col("report_row_key").alias("ru_row"),
         F.col("work_key").alias("ru_work"), "country_of_use", F.col("date_of_use").alias("ru_date"),
-        "duration", (F.col("n_rows") * F.col("n_works")).alias("combinations"))
+        "duration", (F.col("n_rows") * F.col("n_works")).alias(COPIES))
+
 
+def listed(counted: DataFrame) -> DataFrame:
+    """The rows of a counted fact as often as they occur, without their count."""
+    return (counted.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col(COPIES).cast("int"))))
+            .drop("__copy", COPIES))
 
-def replicate(df: DataFrame, times: str) -> DataFrame:
-    """Each row of ``df`` repeated ``times`` times (a positive count column)."""
-    return (df.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int"))))
-            .drop("__copy", times))
+
+def counted(fact: DataFrame) -> DataFrame:
+    """A fact listed row by row, such as a stored one, in the shape of a counted fact."""
+    return fact.withColumn(COPIES, F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -186,19 +194,22 @@ def payout_context(st: StagingSet, materialized: bool = False) -> PayoutContext:
 
 
 def payout_lines_in_context(lines: DataFrame, st: StagingSet | PayoutContext) -> DataFrame:
-    """Payout lines joined to process context and report usage (inner joins)."""
+    """Payout lines joined to process context and report usage (inner joins).
+
+    ``copies`` says how many fact rows each result row stands for.
+    """
     pc = st if isinstance(st, PayoutContext) else payout_context(st)
     ctx, usage = pc.process, pc.usage
     with_ctx = lines.join(ctx, (lines["load_year"] == ctx["ctx_year"])
                           & (lines["processkey"] == ctx["ctx_process"]), "inner")
-    return replicate(with_ctx.join(
+    return with_ctx.join(
         usage,
         (with_ctx["load_year"] == usage["ru_year"])
         & (with_ctx["report_process_key"] == usage["ru_process"])
         & (with_ctx["reportkey"] == usage["ru_report"])
         & (with_ctx["reportrowkey"] == usage["ru_row"])
         & (with_ctx["workkey"] == usage["ru_work"]),
-        "inner"), "combinations")
+        "inner")
 
 
 def build_fact_payout(payout_lines: DataFrame, processes: DataFrame, deductions: DataFrame,
@@ -210,6 +221,14 @@ def build_fact_payout(payout_lines: DataFrame, processes: DataFrame, deductions:
 
 def fact_payout_from_staging(lines: DataFrame, st: StagingSet | PayoutContext) -> DataFrame:
     """The payout fact over given payout lines and staging relations (or their context)."""
+    return listed(counted_payout_from_staging(lines, st))
+
+
+def counted_payout_from_staging(lines: DataFrame, st: StagingSet | PayoutContext) -> DataFrame:
+    """The payout fact with equal combinations of one line counted in ``copies``.
+
+    Sums need no more than that, so reports never copy a line.
+    """
     pc = st if isinstance(st, PayoutContext) else payout_context(st)
     joined = payout_lines_in_context(lines, pc)
     shares = pc.shares
@@ -256,6 +275,7 @@ def fact_payout_from_staging(lines: DataFrame, st: StagingSet | PayoutContext) -
         allocate("deductamount", "other_share").alias("deduct_amount_other"),
         F.col("amount").alias("amount_distributed"),
         F.col("load_year"),
+        COPIES,
     )
 
 
@@ -268,19 +288,23 @@ def build_fact_reservation(reserved_lines: DataFrame, processes: DataFrame,
 
 def fact_reservation_from_staging(reserved_lines: DataFrame, st: StagingSet) -> DataFrame:
     """The reservation fact over given reserved lines and staging relations."""
+    return listed(counted_reservation_from_staging(reserved_lines, st))
+
+
+def counted_reservation_from_staging(reserved_lines: DataFrame, st: StagingSet) -> DataFrame:
+    """The reservation fact with equal report rows of one line counted in ``copies``."""
     lines = reserved_lines.where(F.col("approvedfordistribution").isin(*RESERVATION_APPROVALS))
     ctx = process_context(st)
     rows = counted_report_rows(st).select(
         F.col("load_year").alias("rr_year"), F.col("process_key").alias("rr_process"),
         F.col("report_key").alias("rr_report"), F.col("report_row_key").alias("rr_row"),
-        "country_of_use", F.col("date_of_use").alias("rr_date"), "n_rows")
+        "country_of_use", F.col("date_of_use").alias("rr_date"), F.col("n_rows").alias(COPIES))
     with_ctx = lines.join(ctx, (lines["load_year"] == ctx["ctx_year"])
                           & (lines["processkey"] == ctx["ctx_process"]), "inner")
-    full = replicate(with_ctx.join(rows, (with_ctx["load_year"] == rows["rr_year"])
-                                   & (with_ctx["report_process_key"] == rows["rr_process"])
-                                   & (with_ctx["reportkey"] == rows["rr_report"])
-                                   & (with_ctx["reportrowkey"] == rows["rr_row"]), "inner"),
-                     "n_rows")
+    full = with_ctx.join(rows, (with_ctx["load_year"] == rows["rr_year"])
+                         & (with_ctx["report_process_key"] == rows["rr_process"])
+                         & (with_ctx["reportkey"] == rows["rr_report"])
+                         & (with_ctx["reportrowkey"] == rows["rr_row"]), "inner")
     net = F.col("reservedamount")
     commission = commission_on(net, "commission_factor")
     return full.select(
@@ -306,6 +330,7 @@ def fact_reservation_from_staging(reserved_lines: DataFrame, st: StagingSet) ->
         F.col("commission_percent"),
         F.col("reservedamount").alias("reserved_amount"),
         F.col("load_year"),
+        COPIES,
     )
 
 
@@ -314,16 +339,11 @@ def fact_payout_from(inputs: Inputs, year: int | None = None) -> DataFrame:
                              inputs.report_rows, year)
 
 
-def fact_reservation_from(inputs: Inputs, year: int | None = None) -> DataFrame:
-    return build_fact_reservation(inputs.reserved_lines, inputs.processes,
-                                  inputs.report_rows, year)
-
-
-def fact_payout(spark: SparkSession, root: str) -> DataFrame:
-    """Payout fact of every load year."""
-    return fact_payout_from(Inputs(spark, root))
+def counted_payout_from(inputs: Inputs) -> DataFrame:
+    return counted_payout_from_staging(
+        inputs.payout_lines, staging_plans(inputs.processes, inputs.deductions, inputs.report_rows))
 
 
-def fact_reservation(spark: SparkSession, root: str) -> DataFrame:
-    """Reservation fact of every load year."""
-    return fact_reservation_from(Inputs(spark, root))
+def counted_reservation_from(inputs: Inputs) -> DataFrame:
+    return counted_reservation_from_staging(
+        inputs.reserved_lines, staging_plans(inputs.processes, None, inputs.report_rows))

@@ -1,18 +1,26 @@
 """Reports over the payout and reservation facts.
 
-Every report is an aggregate of a fact plan (not of a stored copy), so Spark
-prunes the fact to the columns the report uses and combines sums map-side
-before the shuffle on the report's grouping keys. Lookups into dimensions
-are equi-joins that AQE turns into broadcasts when the dimension is small.
+Every report is an aggregate of a counted fact: a row stands for as many fact
+rows as its ``copies`` say, so sums multiply and no line is ever copied. Spark
+prunes the fact to the columns the report uses and combines sums map-side before
+the shuffle on the report's grouping keys. Lookups into dimensions are equi-joins
+that AQE turns into broadcasts when the dimension is small. The builders also take
+stored facts, through ``counted``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from royalty_mart.functions import display_name, norm_code, share_of
-from royalty_mart.plans.facts import fact_payout_from, fact_reservation_from
+from royalty_mart.plans.facts import (
+    COPIES,
+    counted_payout_from,
+    counted_reservation_from,
+    listed,
+)
+from royalty_mart.operators import latest_snapshot
 from royalty_mart.plans.staging import build_stg_report_process
 from royalty_mart.schemas import MONEY_SUM
 from royalty_mart.sources.tables import Inputs
@@ -20,12 +28,21 @@ from royalty_mart.sources.tables import Inputs
 TOP_WORKS = 10
 
 
-def _sum(col: str, alias: str) -> F.Column:
-    return F.sum(col).cast(MONEY_SUM).alias(alias)
+def _times(col: Column | str) -> Column:
+    """A value as often as its row occurs."""
+    return (F.col(col) if isinstance(col, str) else col) * F.col(COPIES).cast("int")
 
 
-def _lines() -> F.Column:
-    return F.count(F.lit(1)).alias("lines")
+def _sum(col: Column | str, alias: str) -> Column:
+    return F.sum(_times(col)).cast(MONEY_SUM).alias(alias)
+
+
+def _uses() -> Column:
+    return F.sum(F.col("number_of_uses_by_work") * F.col(COPIES).cast("bigint")).alias("uses")
+
+
+def _lines() -> Column:
+    return F.sum(F.col(COPIES).cast("bigint")).alias("lines")
 
 
 # --------------------------------------------------------------------------- builders
@@ -63,7 +80,7 @@ def build_payout_by_society(fact: DataFrame, dim_society: DataFrame) -> DataFram
 def build_payout_by_country(fact: DataFrame) -> DataFrame:
     return fact.groupBy("load_year", "country_of_use_code").agg(
         _sum("amount_distributed", "paid"),
-        F.sum("number_of_uses_by_work").cast("bigint").alias("uses"), _lines())
+        _uses(), _lines())
 
 
 def build_top_works_per_year(fact: DataFrame, top: int = TOP_WORKS) -> DataFrame:
@@ -99,7 +116,8 @@ def build_production_payouts(fact: DataFrame, dim_production: DataFrame) -> Data
 def build_reservation_by_approval(fact_res: DataFrame) -> DataFrame:
     return fact_res.groupBy("load_year", "approved_for_distribution", "res_status").agg(
         _sum("reserved_amount", "reserved"), _sum("amount_to_distribute", "gross"), _lines(),
-        F.count("settled_date").alias("settled_lines"))
+        F.sum(F.when(F.col("settled_date").isNotNull(), F.col(COPIES)).otherwise(0))
+        .cast("bigint").alias("settled_lines"))
 
 
 def build_unsettled_reservations(fact_res: DataFrame) -> DataFrame:
@@ -170,8 +188,9 @@ def build_approx_distinct_works_per_year(payout_lines: DataFrame, rsd: float = 0
 def build_approx_amount_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50 / p90 / p99 of paid amounts; rank error at most n / accuracy."""
     q = F.percentile_approx("amount_distributed", [0.5, 0.9, 0.99], accuracy)
-    return (fact.where(F.col("amount_distributed").isNotNull())
-            .groupBy("load_year", "dist_area_code_key")
+    amounts = fact.where(F.col("amount_distributed").isNotNull()).select(
+        "load_year", "dist_area_code_key", "amount_distributed", COPIES)
+    return (listed(amounts).groupBy("load_year", "dist_area_code_key")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("load_year", "dist_area_code_key", "n",
                     F.col("q")[0].cast("decimal(18,4)").alias("p50"),
@@ -201,10 +220,9 @@ def build_commission_reconciliation(fact: DataFrame) -> DataFrame:
 def build_deduction_split_residual(fact: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(MONEY_SUM)
     sums = fact.groupBy("load_year", "process_key").agg(
-        F.coalesce(F.sum("deduct_amount_tot").cast(MONEY_SUM), zero).alias("deduct_total"),
-        F.coalesce(F.sum(F.col("deduct_amount_stip") + F.col("deduct_amount_mem")
-                         + F.col("deduct_amount_other")).cast(MONEY_SUM), zero)
-        .alias("split_total"))
+        F.coalesce(_sum("deduct_amount_tot", "total"), zero).alias("deduct_total"),
+        F.coalesce(_sum(F.col("deduct_amount_stip") + F.col("deduct_amount_mem")
+                        + F.col("deduct_amount_other"), "split"), zero).alias("split_total"))
     return (sums.withColumn("residual",
                             (F.col("deduct_total") - F.col("split_total")).cast(MONEY_SUM))
             .where(F.col("residual") != 0))
@@ -235,9 +253,9 @@ def build_payout_star_export(fact: DataFrame, dim_process: DataFrame, dim_work:
     its key and label, so every join shuffles as little as possible; the
     small code dimensions are broadcast by AQE from their measured size.
     """
-    f = fact.select("load_year", "process_key", "ice_work_key", "ice_ip_base_key",
-                    "amount_distributed", "society_code", "country_of_use_code",
-                    "production_key")
+    f = listed(fact.select("load_year", "process_key", "ice_work_key", "ice_ip_base_key",
+                           "amount_distributed", "society_code", "country_of_use_code",
+                           "production_key", COPIES))
     p = dim_process.select(F.col("process_key").alias("p_key"), "phase")
     w = dim_work.select(F.col("ice_work_key").alias("w_key"), "work_label")
     h = dim_holder.select(F.col("ip_base_key").alias("h_key"), "ip_base_label", "member_type")
@@ -306,8 +324,7 @@ def build_payout_by_commission_type(fact: DataFrame, dim_commission_type: DataFr
 def build_payout_by_distribution_code(fact: DataFrame, dim_code: DataFrame) -> DataFrame:
     """Payout per load year and distribution code, labelled from its dimension."""
     sums = fact.groupBy("load_year", "dist_code_key").agg(
-        _sum("amount_distributed", "paid"), F.sum("number_of_uses_by_work").cast("bigint")
-        .alias("uses"), _lines())
+        _sum("amount_distributed", "paid"), _uses(), _lines())
     dim = dim_code.select(F.col("dist_code_key").alias("d_key"), "dist_code_label")
     return (sums.join(dim, sums["dist_code_key"] == dim["d_key"], "left")
             .select("load_year", "dist_code_key", "dist_code_label", "paid", "uses", "lines"))
@@ -340,76 +357,133 @@ def build_reservation_release_by_year(fact_res: DataFrame) -> DataFrame:
                  _lines()))
 
 
+def build_holder_statements(fact: DataFrame, work_versions: DataFrame) -> DataFrame:
+    """What each work earned a holder in a distribution, per right, with the statement's total.
+
+    The total adds up the statement's own rows, which are joined to it rather than
+    gathered: a holder with very many works never lands in one task.
+    """
+    statement = ["dist_key", "ice_ip_base_key"]
+    rows = (fact.where(F.col("ice_ip_base_key").isNotNull())
+            .groupBy(*statement, "ice_work_key", norm_code("type_of_right").alias("type_of_right"))
+            .agg(_uses(), _sum("amount_to_distribute", "gross"), _sum("commission_amount", "commission"),
+                 _sum("deduct_amount_tot", "deductions"), _sum("amount_distributed", "paid"), _lines()))
+    total = rows.groupBy(*statement).agg(F.sum("paid").cast(MONEY_SUM).alias("statement_paid"))
+    titles = latest_snapshot(work_versions, ["iceworkkey"], "distributionkey").groupBy(
+        F.col("iceworkkey").alias("ice_work_key")).agg(F.max("worktitle").alias("work_title"))
+    return rows.join(total, statement).join(titles, "ice_work_key", "left").select(
+        *statement, "ice_work_key", "type_of_right", "work_title", "uses", "gross", "commission",
+        "deductions", "paid", "lines", "statement_paid")
+
+
+def _agreed(col: str) -> Column:
+    """The value that all rows of a group have, else null; a null differs from any value."""
+    same = (F.count(col) == F.count(F.lit(1))) & (F.min(col) == F.max(col))
+    return F.when(same, F.min(col)).alias(col)
+
+
+def build_payout_by_gender_county(fact: DataFrame, dim_holder: DataFrame) -> DataFrame:
+    """Payout per load year, gender and county of the paid holders.
+
+    A holder registered more than once counts under a value only if all its rows agree.
+    """
+    traits = dim_holder.groupBy(F.col("ip_base_key").alias("ice_ip_base_key")).agg(
+        _agreed("gender"), _agreed("county"))
+    sums = fact.groupBy("load_year", "ice_ip_base_key").agg(_sum("amount_distributed", "paid"), _lines())
+    return sums.join(traits, "ice_ip_base_key", "left").groupBy("load_year", "gender", "county").agg(
+        F.count("ice_ip_base_key").alias("holders"), F.sum("paid").cast(MONEY_SUM).alias("paid"),
+        F.sum("lines").alias("lines"))
+
+
+def build_payout_by_distribution_event(fact: DataFrame, fact_res: DataFrame,
+                                       dim_distribution: DataFrame) -> DataFrame:
+    """Money paid out and held back per distribution event.
+
+    Both facts are summed per distribution before they are stacked, so the calendar
+    is joined to one row per distribution.
+    """
+    paid = fact.groupBy("dist_key").agg(
+        _sum("amount_to_distribute", "gross"), _sum("commission_amount", "commission"),
+        _sum("amount_distributed", "paid"))
+    held = fact_res.groupBy("dist_key").agg(_sum("reserved_amount", "reserved"))
+    money = ["gross", "commission", "paid", "reserved"]
+    per_dist = paid.unionByName(held, allowMissingColumns=True).groupBy("dist_key").agg(
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money])
+    event = ["dist_event_key", "dist_event_desc", "dist_event_order_date"]
+    return per_dist.join(dim_distribution.select("dist_key", *event), "dist_key", "left").groupBy(*event).agg(
+        F.count_distinct("dist_key").alias("distributions"), *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money])
+
+
 # --------------------------------------------------------------------------- queries
 
 def payout_by_area_right(spark: SparkSession, root: str) -> DataFrame:
     """Gross, commission, deductions and payout per year, area and right type."""
-    return build_payout_by_area_right(fact_payout_from(Inputs(spark, root)))
+    return build_payout_by_area_right(counted_payout_from(Inputs(spark, root)))
 
 
 def payout_by_holder(spark: SparkSession, root: str) -> DataFrame:
     """Gross, commission and payout per holder and year, with distinct works paid."""
-    return build_payout_by_holder(fact_payout_from(Inputs(spark, root)))
+    return build_payout_by_holder(counted_payout_from(Inputs(spark, root)))
 
 
 def payout_by_society(spark: SparkSession, root: str) -> DataFrame:
     """Payout per year and society with the society's name and country."""
     from royalty_mart.plans.dimensions import build_dim_society
     i = Inputs(spark, root)
-    return build_payout_by_society(fact_payout_from(i),
+    return build_payout_by_society(counted_payout_from(i),
                                    build_dim_society(i.payout_lines, i.code_lists))
 
 
 def payout_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Payout and number of uses per year and country of use."""
-    return build_payout_by_country(fact_payout_from(Inputs(spark, root)))
+    return build_payout_by_country(counted_payout_from(Inputs(spark, root)))
 
 
 def top_works_per_year(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest-paid works of each year, ties kept."""
-    return build_top_works_per_year(fact_payout_from(Inputs(spark, root)))
+    return build_top_works_per_year(counted_payout_from(Inputs(spark, root)))
 
 
 def holder_payouts_with_profile(spark: SparkSession, root: str) -> DataFrame:
     """Payout per holder and year with display name, member type and country."""
-    from royalty_mart.plans.dimensions import build_dim_rights_holder
+    from royalty_mart.plans.dimensions import checked_dim_rights_holder
     i = Inputs(spark, root)
     return build_holder_payouts_with_profile(
-        fact_payout_from(i), build_dim_rights_holder(i.holder_versions, i.members, i.code_lists))
+        counted_payout_from(i), checked_dim_rights_holder(i))
 
 
 def production_payouts(spark: SparkSession, root: str) -> DataFrame:
     """Payout per production over all years with the production's name."""
     from royalty_mart.plans.dimensions import build_dim_production
     i = Inputs(spark, root)
-    return build_production_payouts(fact_payout_from(i),
+    return build_production_payouts(counted_payout_from(i),
                                     build_dim_production(i.report_rows, i.payout_lines))
 
 
 def reservation_by_approval(spark: SparkSession, root: str) -> DataFrame:
     """Reserved and gross amounts per year, approval code and status."""
-    return build_reservation_by_approval(fact_reservation_from(Inputs(spark, root)))
+    return build_reservation_by_approval(counted_reservation_from(Inputs(spark, root)))
 
 
 def unsettled_reservations(spark: SparkSession, root: str) -> DataFrame:
     """Unsettled reserved amounts per year and process with the oldest use."""
-    return build_unsettled_reservations(fact_reservation_from(Inputs(spark, root)))
+    return build_unsettled_reservations(counted_reservation_from(Inputs(spark, root)))
 
 
 def analogy_payouts(spark: SparkSession, root: str) -> DataFrame:
     """Payouts of processes paid on other processes' reports."""
     i = Inputs(spark, root)
-    return build_analogy_payouts(fact_payout_from(i), i.processes)
+    return build_analogy_payouts(counted_payout_from(i), i.processes)
 
 
 def usage_lag_years(spark: SparkSession, root: str) -> DataFrame:
     """Payout by years between use and load year."""
-    return build_usage_lag_years(fact_payout_from(Inputs(spark, root)))
+    return build_usage_lag_years(counted_payout_from(Inputs(spark, root)))
 
 
 def holder_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     """Each holder's payout per year next to the year before."""
-    return build_holder_year_over_year(fact_payout_from(Inputs(spark, root)))
+    return build_holder_year_over_year(counted_payout_from(Inputs(spark, root)))
 
 
 def distinct_works_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -424,31 +498,31 @@ def approx_distinct_works_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of paid amounts per year and area."""
-    return build_approx_amount_quantiles(fact_payout_from(Inputs(spark, root)))
+    return build_approx_amount_quantiles(counted_payout_from(Inputs(spark, root)))
 
 
 def reservation_vs_payout_by_process(spark: SparkSession, root: str) -> DataFrame:
     """Paid and reserved amounts per year and process."""
     i = Inputs(spark, root)
-    return build_reservation_vs_payout_by_process(fact_payout_from(i), fact_reservation_from(i))
+    return build_reservation_vs_payout_by_process(counted_payout_from(i), counted_reservation_from(i))
 
 
 def commission_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Gross = commission + net check and effective rate per year and process."""
-    return build_commission_reconciliation(fact_payout_from(Inputs(spark, root)))
+    return build_commission_reconciliation(counted_payout_from(Inputs(spark, root)))
 
 
 def deduction_split_residual(spark: SparkSession, root: str) -> DataFrame:
     """Deductions the splits leave unassigned, per year and process."""
-    return build_deduction_split_residual(fact_payout_from(Inputs(spark, root)))
+    return build_deduction_split_residual(counted_payout_from(Inputs(spark, root)))
 
 
 def deceased_holders_paid(spark: SparkSession, root: str) -> DataFrame:
     """Payouts for uses after the holder's registered death."""
-    from royalty_mart.plans.dimensions import build_dim_rights_holder
+    from royalty_mart.plans.dimensions import checked_dim_rights_holder
     i = Inputs(spark, root)
     return build_deceased_holders_paid(
-        fact_payout_from(i), build_dim_rights_holder(i.holder_versions, i.members, i.code_lists))
+        counted_payout_from(i), checked_dim_rights_holder(i))
 
 
 def payout_star_export(spark: SparkSession, root: str) -> DataFrame:
@@ -456,8 +530,8 @@ def payout_star_export(spark: SparkSession, root: str) -> DataFrame:
     from royalty_mart.plans import dimensions as D
     i = Inputs(spark, root)
     return build_payout_star_export(
-        fact_payout_from(i), D.build_dim_process(i.processes), D.build_dim_work(i.work_versions),
-        D.build_dim_rights_holder(i.holder_versions, i.members, i.code_lists),
+        counted_payout_from(i), D.build_dim_process(i.processes), D.checked_dim_work(i),
+        D.checked_dim_rights_holder(i),
         D.build_dim_society(i.payout_lines, i.code_lists),
         D.build_dim_country(i.report_rows, i.code_lists),
         D.build_dim_production(i.report_rows, i.payout_lines))
@@ -472,14 +546,14 @@ def payout_by_code_group(spark: SparkSession, root: str) -> DataFrame:
     """Gross, commission and payout per year and distribution code group."""
     from royalty_mart.plans.dimensions import build_dim_code_group
     i = Inputs(spark, root)
-    return build_payout_by_code_group(fact_payout_from(i), build_dim_code_group(i.processes))
+    return build_payout_by_code_group(counted_payout_from(i), build_dim_code_group(i.processes))
 
 
 def payout_by_commission_type(spark: SparkSession, root: str) -> DataFrame:
     """Gross and commission per year and commission type."""
     from royalty_mart.plans.dimensions import build_dim_commission_type
     i = Inputs(spark, root)
-    return build_payout_by_commission_type(fact_payout_from(i),
+    return build_payout_by_commission_type(counted_payout_from(i),
                                            build_dim_commission_type(spark, i.code_lists))
 
 
@@ -487,23 +561,44 @@ def payout_by_distribution_code(spark: SparkSession, root: str) -> DataFrame:
     """Payout and uses per year and distribution code."""
     from royalty_mart.plans.dimensions import build_dim_distribution_code
     i = Inputs(spark, root)
-    return build_payout_by_distribution_code(fact_payout_from(i),
+    return build_payout_by_distribution_code(counted_payout_from(i),
                                              build_dim_distribution_code(i.code_lists))
 
 
 def payout_by_role(spark: SparkSession, root: str) -> DataFrame:
     """Payout per year and creator role, checked against the role list."""
     from royalty_mart.plans.dimensions import build_dim_role
-    return build_payout_by_role(fact_payout_from(Inputs(spark, root)), build_dim_role(spark))
+    return build_payout_by_role(counted_payout_from(Inputs(spark, root)), build_dim_role(spark))
 
 
 def holder_name_payouts(spark: SparkSession, root: str) -> DataFrame:
     """Payout per holder name and year with the name's label and holder."""
     from royalty_mart.plans.dimensions import build_dim_holder_name
     i = Inputs(spark, root)
-    return build_holder_name_payouts(fact_payout_from(i), build_dim_holder_name(i.holder_versions))
+    return build_holder_name_payouts(counted_payout_from(i), build_dim_holder_name(i.holder_versions))
 
 
 def reservation_release_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Reserved amounts released per settlement year against the load year reserved in."""
-    return build_reservation_release_by_year(fact_reservation_from(Inputs(spark, root)))
+    return build_reservation_release_by_year(counted_reservation_from(Inputs(spark, root)))
+
+
+def holder_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Royalty statements: each holder's works and rights per distribution, from gross to payout."""
+    i = Inputs(spark, root)
+    return build_holder_statements(counted_payout_from(i), i.work_versions)
+
+
+def payout_by_gender_county(spark: SparkSession, root: str) -> DataFrame:
+    """Payout and number of paid holders per year, gender and county."""
+    from royalty_mart.plans.dimensions import checked_dim_rights_holder
+    i = Inputs(spark, root)
+    return build_payout_by_gender_county(counted_payout_from(i), checked_dim_rights_holder(i))
+
+
+def payout_by_distribution_event(spark: SparkSession, root: str) -> DataFrame:
+    """Money paid out and held back per distribution event."""
+    from royalty_mart.plans.dimensions import build_dim_distribution
+    i = Inputs(spark, root)
+    return build_payout_by_distribution_event(
+        counted_payout_from(i), counted_reservation_from(i), build_dim_distribution(i.distributions))

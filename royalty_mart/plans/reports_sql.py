@@ -8,6 +8,7 @@ from royalty_mart.plans.dimensions_sql import (
     DIM_HOLDER_NAME_SQL,
     DIM_COMMISSION_TYPE_SQL,
     DIM_COUNTRY_SQL,
+    DIM_DISTRIBUTION_SQL,
     DIM_PROCESS_SQL,
     DIM_PRODUCTION_SQL,
     DIM_RIGHTS_HOLDER_SQL,
@@ -412,3 +413,74 @@ SELECT load_year, year(settled_date) AS settled_year, {_m('sum(reserved_amount)'
        {_m('sum(amount_to_distribute)')} AS gross, count(*) AS lines
 FROM {FR} WHERE settled_date IS NOT NULL GROUP BY 1, 2
 """
+
+HOLDER_STATEMENTS_SQL = f"""
+WITH s AS (
+  SELECT dist_key, ice_ip_base_key, ice_work_key, upper(rtrim(type_of_right)) AS type_of_right,
+         CAST(sum(number_of_uses_by_work) AS BIGINT) AS uses, {_m('sum(amount_to_distribute)')} AS gross,
+         {_m('sum(commission_amount)')} AS commission, {_m('sum(deduct_amount_tot)')} AS deductions,
+         {_m('sum(amount_distributed)')} AS paid, count(*) AS lines
+  FROM {FP} WHERE ice_ip_base_key IS NOT NULL GROUP BY 1, 2, 3, 4),
+t AS (
+  SELECT iceworkkey, max(worktitle) AS work_title FROM work_versions w
+  WHERE distributionkey = (SELECT max(distributionkey) FROM work_versions v WHERE v.iceworkkey = w.iceworkkey)
+  GROUP BY 1)
+SELECT dist_key, ice_ip_base_key, ice_work_key, type_of_right, work_title, uses, gross, commission, deductions,
+       paid, lines, {_m('sum(paid) OVER (PARTITION BY dist_key, ice_ip_base_key)')} AS statement_paid
+FROM s LEFT JOIN t ON t.iceworkkey = s.ice_work_key
+"""
+
+PAYOUT_BY_GENDER_COUNTY_SQL = f"""
+WITH d AS (
+  SELECT ip_base_key,
+         CASE WHEN count(DISTINCT coalesce(gender, chr(1))) = 1 THEN min(gender) END AS gender,
+         CASE WHEN count(DISTINCT coalesce(county, chr(1))) = 1 THEN min(county) END AS county
+  FROM ({DIM_RIGHTS_HOLDER_SQL}) GROUP BY 1)
+SELECT f.load_year, d.gender, d.county, count(DISTINCT f.ice_ip_base_key) AS holders,
+       {_m('sum(f.amount_distributed)')} AS paid, count(*) AS lines
+FROM {FP} f LEFT JOIN d ON d.ip_base_key = f.ice_ip_base_key GROUP BY 1, 2, 3
+"""
+
+PAYOUT_BY_DISTRIBUTION_EVENT_SQL = f"""
+WITH f AS (
+  SELECT dist_key, amount_to_distribute AS gross, commission_amount AS commission,
+         amount_distributed AS paid, NULL AS reserved FROM {FP}
+  UNION ALL
+  SELECT dist_key, NULL, NULL, NULL, reserved_amount FROM {FR})
+SELECT d.dist_event_key, d.dist_event_desc, d.dist_event_order_date, count(DISTINCT f.dist_key) AS distributions,
+       {_m('sum(gross)')} AS gross, {_m('sum(commission)')} AS commission, {_m('sum(paid)')} AS paid,
+       {_m('sum(reserved)')} AS reserved
+FROM f LEFT JOIN ({DIM_DISTRIBUTION_SQL}) d ON d.dist_key = f.dist_key GROUP BY 1, 2, 3
+"""
+
+
+def _tieout(fact_name: str, year: str, lines: str, amount: str, fact: str, paid: str) -> str:
+    """Totals of a fact whose rows carry the number of their source line (``line_id``)."""
+    numbered = f"(SELECT *, row_number() OVER () AS line_id FROM {lines})"
+    fact = fact.replace("SELECT distributionkey AS dist_key", "SELECT l_id, distributionkey AS dist_key")
+    fact = fact.replace(f"FROM {lines} l", f"FROM (SELECT *, line_id AS l_id FROM {numbered}) l")
+    return f"""
+SELECT '{fact_name}' AS fact_name, i.load_year, i.lines_in, i.amount_in, i.lines_in - o.used AS lines_dropped,
+       {_m('i.amount_in - o.used_amount')} AS amount_dropped, o.lines_multiplied, o.rows_out, o.amount_out,
+       {_m('o.amount_out - o.used_amount')} AS amount_extra
+FROM (SELECT {year} AS load_year, count(*) AS lines_in, {_m(f'coalesce(sum({amount}), 0)')} AS amount_in
+      FROM {lines} GROUP BY 1) i
+JOIN (SELECT load_year, count(*) AS used, {_m('coalesce(sum(amount), 0)')} AS used_amount,
+             count(*) FILTER (n > 1) AS lines_multiplied, CAST(sum(n) AS BIGINT) AS rows_out,
+             {_m('coalesce(sum(amount * n), 0)')} AS amount_out
+      FROM (SELECT {year} AS load_year, l_id, count(*) AS n, max({paid}) AS amount FROM ({fact}) GROUP BY 1, 2)
+      GROUP BY 1) o ON o.load_year IS NOT DISTINCT FROM i.load_year"""
+
+
+MART_TIEOUT_SQL = "\nUNION ALL\n".join([
+    _tieout("payout", "load_year", "payout_lines", "amount", FACT_PAYOUT_SQL, "amount_distributed"),
+    _tieout("reservation", "load_year", "reserved_lines", "reservedamount", FACT_RESERVATION_SQL, "reserved_amount"),
+    f"""
+SELECT 'legacy', CAST(NULL AS INTEGER), i.n, i.amount, 0, {_m('0')}, m.n, o.n, o.amount, {_m('o.amount - i.amount')}
+FROM (SELECT count(*) AS n, {_m('coalesce(sum(amount), 0)')} AS amount FROM legacy_lines) i,
+     (SELECT count(*) AS n, {_m('coalesce(sum(amount_distributed), 0)')} AS amount FROM ({LEGACY_FACT_SQL})) o,
+     (SELECT count(*) AS n FROM (
+        SELECT l_id FROM ({LEGACY_FACT_SQL.replace('FROM legacy_lines l', 'FROM (SELECT *, row_number() OVER () AS l_id FROM legacy_lines) l')
+                           .replace('SELECT l.distributionkey AS dist_key', 'SELECT l.l_id, l.distributionkey AS dist_key')})
+        GROUP BY 1 HAVING count(*) > 1)) m""",
+])

@@ -14,13 +14,15 @@ readers skip row groups on key and date filters.
 
 from __future__ import annotations
 
+import re
 import threading
 import time
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,12 +70,16 @@ def replace_year(df: DataFrame, path: str, year: int,
     write_clustered(rows, year_path(path, year), keys, mode="overwrite")
 
 
-def _data_files(spark: SparkSession, path: str, schema) -> set[str]:
-    """Data files of the table at ``path`` (a driver-side listing, no job)."""
-    try:
-        return set(spark.read.schema(schema).parquet(path).inputFiles())
-    except AnalysisException:
-        return set()
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's (file system, path) for ``path``."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders in the folder ``path``; none if it does not exist."""
+    files, folder = _file_system(spark, path)
+    return {f.getPath().getName() for f in files.listStatus(folder)} if files.exists(folder) else set()
 
 
 def replace_years(df: DataFrame, path: str, years: Sequence[int],
@@ -89,16 +95,14 @@ def replace_years(df: DataFrame, path: str, years: Sequence[int],
     """
     spark = df.sparkSession
     years = sorted({int(y) for y in years})
-    before = _data_files(spark, path, df.schema)
+    before = {y: file_names(spark, year_path(path, y)) for y in years}
     rows = df.where(F.col("load_year").isin(*years))
     order = ["load_year", *(keys or [])]
     (rows.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_year").parquet(path))
-    after = _data_files(spark, path, df.schema)
     for y in years:
-        in_year = {f for f in after if f"/load_year={y}/" in f}
-        if in_year and in_year <= before:
+        if before[y] and file_names(spark, year_path(path, y)) <= before[y]:
             replace_year(df.limit(0), path, y)
     counts = {y: 0 for y in years}
     written = (spark.read.schema(df.schema).parquet(path)
@@ -133,42 +137,111 @@ def materialize(df: DataFrame) -> DataFrame:
 #: A lock that was not renewed for so many seconds belongs to a load that died.
 LOCK_SECONDS = 60
 
+#: Seconds before a new lock is read back: far more than another load takes between
+#: looking at a lock file and writing it.
+SETTLE_SECONDS = 0.2
+
+_IN_PROCESS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
+class LockLost(RuntimeError):
+    """Another load took the lock over, because it was not renewed in time."""
+
+
+class _LockFile:
+    """A file that names the load that holds a store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.files, self.path = _file_system(spark, path)
+        if self.files.getScheme() == "file":  # without checksum files, which two writers could mix up
+            self.files = self.files.getRawFileSystem()
+        self.owner, self.missing = uuid.uuid4().hex, 0
+
+    def write(self, overwrite: bool) -> bool:
+        """Name this load in the file; False if it exists and may not be overwritten. Other errors are raised."""
+        try:
+            out = self.files.create(self.path, overwrite)
+        except Py4JJavaError as error:
+            # A folder that cannot hold the file may look like a file that was there and is gone.
+            self.missing = 0 if self.files.exists(self.path) else self.missing + 1
+            if self.missing < 5 and re.search("AlreadyExists|AlreadyBeingCreated", error.java_exception.getClass().getName()):
+                return False
+            raise
+        out.write(self.owner.encode())
+        out.close()
+        return True
+
+    def is_mine(self) -> bool:
+        try:
+            stream = self.files.open(self.path)
+        except Py4JJavaError:
+            return False
+        found = bytes(stream.readNBytes(len(self.owner)))
+        stream.close()
+        return found == self.owner.encode()
+
+    def age(self) -> float:
+        """Seconds since the file was written; 0 if it is gone."""
+        try:
+            return time.time() - self.files.getFileStatus(self.path).getModificationTime() / 1000
+        except Py4JJavaError:
+            return 0.0
+
+    def acquire(self) -> None:
+        while True:
+            if self.write(overwrite=self.age() > LOCK_SECONDS):
+                time.sleep(SETTLE_SECONDS)
+                if self.is_mine():  # of loads that wrote together, the last one's name stays
+                    return
+            time.sleep(SETTLE_SECONDS)
+
 
 @contextmanager
 def exclusive(spark: SparkSession, root: str):
     """Hold the lock of the store at ``root``; waits while another load holds it.
 
-    The lock is a file beside the store, so it also holds between applications.
+    The lock is a file beside the store, so it also holds between applications. It is
+    renewed by writing it again, which every file system supports. A load whose lock
+    was taken over, as after a long pause, fails with ``LockLost``.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}.lock")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    while True:
+    path = f"{root.rstrip('/')}.lock"
+    with _IN_PROCESS[path]:
+        lock, done = _LockFile(spark, path), threading.Event()
+        lock.acquire()
+
+        def renew() -> None:
+            while not done.wait(LOCK_SECONDS / 4) and lock.is_mine():
+                lock.write(overwrite=True)
+
+        keeper = threading.Thread(target=renew, daemon=True)
+        keeper.start()
         try:
-            files.create(path, False).close()
-            break
-        except Py4JJavaError:
-            try:
-                age = time.time() - files.getFileStatus(path).getModificationTime() / 1000
-            except Py4JJavaError:  # released meanwhile
-                continue
-            if age > LOCK_SECONDS:
-                files.create(path, True).close()
-                break
-            time.sleep(0.5)
-    done = threading.Event()
-
-    def renew() -> None:
-        while not done.wait(LOCK_SECONDS / 4):
-            files.setTimes(path, int(time.time() * 1000), -1)
-
-    keeper = threading.Thread(target=renew, daemon=True)
-    keeper.start()
-    try:
-        yield
-    finally:
-        done.set()
-        keeper.join()
-        files.delete(path, False)
+            yield
+        finally:
+            done.set()
+            keeper.join()
+            mine = lock.is_mine()
+            if mine:
+                lock.files.delete(lock.path, False)
+        if not mine:
+            raise LockLost(path)
+
+
+def publish_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make the tables in the folder ``version`` of ``root`` the current ones, all at once.
+
+    A version is published by one new, empty file that names it. Nothing is
+    overwritten or renamed, so readers find the former version or the new one.
+    """
+    number = max((int(n.split(".")[0]) for n in file_names(spark, f"{root}/published")), default=0) + 1
+    files, path = _file_system(spark, f"{root}/published/{number:012d}.{version}")
+    files.create(path, False).close()
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of ``root`` whose tables were published last, if any."""
+    names = file_names(spark, f"{root}/published")
+    return max(names).split(".", 1)[1] if names else None
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

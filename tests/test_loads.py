@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from builders import deduction, payout_line, process, report_row, table
@@ -14,6 +16,8 @@ from royalty_mart.functions.dates import duration_seconds
 from royalty_mart.plans import loads
 from royalty_mart.plans.dimensions import dim_work
 from royalty_mart.schemas import INPUT_SCHEMAS
+from royalty_mart.sources import store
+from royalty_mart.sources.store import LockLost, exclusive
 from royalty_mart.streaming import payout_stream
 
 
@@ -116,6 +120,56 @@ def test_loads_started_together_on_one_store_both_finish(spark, scratch_dir):
     assert not os.path.exists(store.root + ".lock")
 
 
+def test_a_lock_is_held_by_one_at_a_time(spark, scratch_dir):
+    held, most = [], []
+
+    def hold(i):
+        with exclusive(spark, os.path.join(scratch_dir, "mart")):
+            held.append(i)
+            most.append(len(held))
+            held.remove(i)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(hold, range(16)))
+    assert most == [1] * 16
+
+
+def test_loads_waiting_on_an_abandoned_lock_run_one_after_the_other(spark, scratch_dir, monkeypatch):
+    """Each lock here is made as another application would, without the lock within this process."""
+    path, inside, most = os.path.join(scratch_dir, "mart.lock"), [], []
+    with open(path, "w") as file:
+        file.write("made up for the test: a load that died")
+    os.utime(path, (0, 0))
+
+    def run(i):
+        lock = store._LockFile(spark, path)
+        lock.acquire()
+        inside.append(i)
+        most.append(len(inside))
+        time.sleep(0.3)
+        inside.remove(i)
+        assert lock.is_mine()
+        os.remove(path)
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(run, range(2)))
+    assert most == [1, 1]
+
+
+def test_a_store_that_cannot_be_locked_fails_at_once(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "file"), "w"):
+        pass
+    with pytest.raises(Py4JJavaError), exclusive(spark, os.path.join(scratch_dir, "file", "mart")):
+        pass
+
+
+def test_a_load_that_lost_its_lock_says_so(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "mart")
+    with pytest.raises(LockLost), exclusive(spark, root):
+        with open(root + ".lock", "w") as file:
+            file.write("made up for the test: another load")
+
+
 def test_a_new_store_loads_without_deductions_or_any_row_of_the_year(spark, scratch_dir):
     root, store = os.path.join(scratch_dir, "in"), loads.MartStore(os.path.join(scratch_dir, "mart"))
     write_inputs(spark, root, **(small_inputs() | {"deductions": []}))

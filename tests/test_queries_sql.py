@@ -16,6 +16,7 @@ from royalty_mart.plans import (
     quality,
     reports,
     reports_sql as rsql,
+    tieout,
 )
 from royalty_mart.streaming import payout_stream
 
@@ -97,6 +98,11 @@ CASES = {
     "restart_year_load": (loads.restart_year_load, loads_sql.RESTART_YEAR_LOAD_SQL),
     "payout_by_commission_type": (reports.payout_by_commission_type,
                                   rsql.PAYOUT_BY_COMMISSION_TYPE_SQL),
+    "holder_statements": (reports.holder_statements, rsql.HOLDER_STATEMENTS_SQL),
+    "payout_by_gender_county": (reports.payout_by_gender_county, rsql.PAYOUT_BY_GENDER_COUNTY_SQL),
+    "payout_by_distribution_event": (reports.payout_by_distribution_event,
+                                     rsql.PAYOUT_BY_DISTRIBUTION_EVENT_SQL),
+    "mart_tieout": (tieout.mart_tieout, rsql.MART_TIEOUT_SQL),
     "stream_fact_payout": (payout_stream.stream_fact_payout, rsql.FP[1:-1]),
 }
 
