@@ -4,7 +4,6 @@ from royalty_mart.operators.relational import (
     conform_schema,
     distinct_list,
     key_domain,
-    literal_table,
     remap_key,
 )
 from royalty_mart.operators.snapshots import drop_superseded, latest_snapshot
@@ -13,7 +12,6 @@ __all__ = [
     "conform_schema",
     "distinct_list",
     "key_domain",
-    "literal_table",
     "remap_key",
     "drop_superseded",
     "latest_snapshot",

@@ -213,7 +213,7 @@ def build_distribution_calendar(distributions: DataFrame, second_source_runs: Da
         _dated_label(F.col("dist_desc"), day, F.col("dist_key")).alias("dist_date_label"),
         day.alias("dist_date"), F.coalesce("e_key", F.lit(NO_EVENT_KEY)).alias("dist_event_key"), desc.alias("dist_event_desc"),
         order_date.alias("dist_event_order_date"),
-        quarter_align(day, F.col("e_date"), F.col("e_desc").startswith(ALIGNED_EVENT_PREFIX))
+        quarter_align(day, order_date, desc.startswith(ALIGNED_EVENT_PREFIX))
         .alias("dist_date_aligned"))
 
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from royalty_mart.functions import (
@@ -339,6 +339,10 @@ def fact_payout_from(inputs: Inputs, year: int | None = None) -> DataFrame:
                              inputs.report_rows, year)
 
 
+def fact_reservation_from(inputs: Inputs) -> DataFrame:
+    return build_fact_reservation(inputs.reserved_lines, inputs.processes, inputs.report_rows)
+
+
 def counted_payout_from(inputs: Inputs) -> DataFrame:
     return counted_payout_from_staging(
         inputs.payout_lines, staging_plans(inputs.processes, inputs.deductions, inputs.report_rows))

@@ -6,7 +6,8 @@
 * ``load_year``       staging, dimensions and both facts for a year
 * ``restart_year_load`` finish a year whose earlier load stopped midway
 * ``load_catalogue``  the work-catalogue reference copy
-* ``load_legacy``     the conformed legacy payout fact
+* ``load_legacy``     the conformed legacy payout fact and the legacy dimensions
+* ``refresh_mart``    all of these in a new version that is published as a whole
 
 Order of work in a load: validate first (100 % commissions, works with two
 grading rows, members with two profile rows), then write. A validation
@@ -25,6 +26,8 @@ partial year folder, uncommitted task files) is replaced by the rerun.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import wraps
@@ -35,7 +38,9 @@ from pyspark.sql import functions as F
 from royalty_mart.plans import dimensions as D
 from royalty_mart.plans.facts import (
     StagingSet,
+    fact_payout_from,
     fact_payout_from_staging,
+    fact_reservation_from,
     fact_reservation_from_staging,
 )
 from royalty_mart.plans.legacy import build_legacy_fact
@@ -51,10 +56,13 @@ from royalty_mart.plans.staging import (
 )
 from royalty_mart.session import configure, warehouse_root
 from royalty_mart.sources.store import (
-    exclusive,
     UniqueKeyViolation,
     assert_unique,
     check_unique,
+    current_version,
+    exclusive,
+    interleaved,
+    publish_version,
     read_table,
     replace_table,
     replace_years,
@@ -72,14 +80,15 @@ YEAR_STAGING_KEYS = {
     "stg_report_rows": ["process_key", "report_key", "report_row_key"],
     "stg_report_works": ["process_key", "report_key", "report_row_key", "work_key"],
 }
-# Facts are stored ordered by date of use for date-range skipping. The keys
+# Facts are stored ordered by date of use for date-range skipping, the reservation
+# fact by both its dates, so that a search by either skips files. The keys
 # after the dates only break ties: a range partitioner cannot split rows with
 # equal keys, so without them a date (or NULL) shared by a large share of
 # the lines would be written by one task.
 FACT_KEYS = {
     "fact_payout": ["date_of_use", "process_key", "report_key", "report_row_key", "work_key"],
-    "fact_reservation": ["date_of_use", "settled_date", "process_key", "report_key",
-                         "report_row_key"],
+    "fact_reservation": [interleaved("date_of_use", "settled_date"), "date_of_use", "settled_date",
+                         "process_key", "report_key", "report_row_key"],
 }
 # Year-independent tables and their storage order.
 WHOLE_TABLE_KEYS = {
@@ -101,6 +110,15 @@ WHOLE_TABLE_KEYS = {
     "dim_reserve_approval": ["approval_key"],
     "dim_reserve_status": ["res_status_key"],
 }
+# Tables that only the legacy and catalogue loads and a refresh of the whole mart write.
+OTHER_TABLE_KEYS = {
+    "dim_distribution": ["dist_key"],
+    "dim_mandate": ["mandate_id"],
+    "dim_legacy_distribution": ["dist_key"],
+    "dim_legacy_process": ["process_key"],
+    "fact_legacy_payout": ["dist_key", "process_key", "report_key", "report_row_key"],
+    "catalogue_reference": ["workkey", "reference", "refseqnbr"],
+}
 
 
 class FullCommissionError(RuntimeError):
@@ -206,6 +224,14 @@ def whole_table_plans(spark: SparkSession, inputs: Inputs) -> dict[str, DataFram
     }
 
 
+def legacy_dimension_plans(inputs: Inputs) -> dict[str, DataFrame]:
+    return {
+        "dim_legacy_distribution": D.build_dim_legacy_distribution(inputs.legacy_lines,
+                                                                   inputs.legacy_distributions),
+        "dim_legacy_process": D.build_dim_legacy_process(inputs.legacy_lines, inputs.legacy_processes),
+    }
+
+
 def stored_staging(spark: SparkSession, inputs: Inputs, store: MartStore,
                    years: list[int]) -> StagingSet:
     """The staging tables of ``years`` as written to the store.
@@ -249,7 +275,7 @@ def _year_task(store: MartStore, name: str, plan: DataFrame, keys: list[str], ye
 
 def _whole_task(spark: SparkSession, store: MartStore, name: str, plan: DataFrame):
     def run():
-        keys = WHOLE_TABLE_KEYS[name]
+        keys = (WHOLE_TABLE_KEYS | OTHER_TABLE_KEYS)[name]
         if name in BOUNDED_TABLES:
             plan.coalesce(1).sortWithinPartitions(*keys).write.mode("overwrite").parquet(
                 store.path(name))
@@ -290,7 +316,11 @@ def write_year_facts(spark: SparkSession, inputs: Inputs, store: MartStore,
 
 def payout_years(inputs: Inputs) -> list[int]:
     """Load years present on payout lines (a handful of values)."""
-    rows = inputs.payout_lines.select("load_year").distinct().collect()
+    return load_years(inputs.payout_lines)
+
+
+def load_years(lines: DataFrame) -> list[int]:
+    rows = lines.select("load_year").distinct().collect()
     return sorted(r.load_year for r in rows if r.load_year is not None)
 
 
@@ -366,8 +396,7 @@ def run_load_catalogue(spark: SparkSession, root: str,
                        store: MartStore | None = None) -> DataFrame:
     inputs = Inputs(configure(spark), root)
     store = store or default_store(spark)
-    replace_table(inputs.work_refs, store.path("catalogue_reference"),
-                  ["workkey", "reference", "refseqnbr"])
+    _whole_task(spark, store, "catalogue_reference", inputs.work_refs)()
     return read_table(spark, store.path("catalogue_reference"))
 
 
@@ -378,13 +407,103 @@ def run_load_legacy(spark: SparkSession, root: str,
     store = store or default_store(spark)
     fact = build_legacy_fact(inputs.legacy_lines, inputs.work_refs, inputs.legacy_holder_refs,
                              inputs.holder_versions)
-    replace_table(fact, store.path("fact_legacy_payout"),
-                  ["dist_key", "process_key", "report_key", "report_row_key"])
+    _run([_whole_task(spark, store, name, plan) for name, plan in {
+        "fact_legacy_payout": fact, **legacy_dimension_plans(inputs)}.items()])
     return read_table(spark, store.path("fact_legacy_payout"))
 
 
+def run_refresh_mart(spark: SparkSession, root: str, store: MartStore | None = None) -> DataFrame:
+    """Rebuild every table of the mart in a folder of its own, then publish them together.
+
+    Until the last table is written, readers find the former version through
+    ``current_mart``; a failed run publishes nothing. Former versions stay until whoever
+    runs the store removes them, as readers may still be using them.
+    """
+    inputs, store = Inputs(configure(spark), root), store or default_store(spark)
+    version = uuid.uuid4().hex
+    new = MartStore(f"{store.root}/{version}")
+    years = payout_years(inputs)
+    validate(inputs, years)
+    whole = {
+        "fact_legacy_payout": build_legacy_fact(inputs.legacy_lines, inputs.work_refs,
+                                                inputs.legacy_holder_refs, inputs.holder_versions),
+        "catalogue_reference": inputs.work_refs,
+        "dim_distribution": D.build_dim_distribution(inputs.distributions),
+        "dim_mandate": D.build_dim_mandate(inputs.legacy_lines, inputs.mandates),
+        **legacy_dimension_plans(inputs),
+    }
+    rows = _run(year_staging_tasks(inputs, new, years) + whole_table_tasks(spark, inputs, new)
+                + [_whole_task(spark, new, name, plan) for name, plan in whole.items()])
+    rows += write_year_facts(spark, inputs, new, years)
+    publish_version(spark, store.root, version)
+    named = {"fact_legacy_payout": "load_legacy", "catalogue_reference": "load_catalogue"}
+    return _result(spark, [(named.get(name, name), year, n) for name, year, n in rows])
+
+
+def current_mart(spark: SparkSession, store: MartStore | None = None) -> MartStore | None:
+    """The tables that the last finished ``run_refresh_mart`` published; None before the first."""
+    store = store or default_store(spark)
+    version = current_version(spark, store.root)
+    return MartStore(f"{store.root}/{version}") if version else None
+
+
+@one_at_a_time
+def run_store_fact(spark: SparkSession, root: str, name: str, store: MartStore | None = None) -> DataFrame:
+    """Write one fact for every load year of its lines, replacing those years only, and return the stored table."""
+    inputs = Inputs(configure(spark), root)
+    lines, plan = ((inputs.payout_lines, fact_payout_from(inputs)) if name == "fact_payout" else
+                   (inputs.reserved_lines, fact_reservation_from(inputs)))
+    years = load_years(lines)
+    replace_years(plan, store.path(name), years, FACT_KEYS[name])
+    return spark.read.schema(plan.schema).parquet(store.path(name)).where(F.col("load_year").isin(*years))
+
+
+@one_at_a_time
+def run_store_dimension(spark: SparkSession, root: str, name: str,
+                        build: Callable[[SparkSession, str], DataFrame],
+                        store: MartStore | None = None) -> DataFrame:
+    """Write one dimension whole and return the stored table."""
+    replace_table(build(configure(spark), root), store.path(name), WHOLE_TABLE_KEYS[name])
+    return read_table(spark, store.path(name))
+
+
 # --------------------------------------------------------------------------- queries
 
+def fact_payout(spark: SparkSession, root: str) -> DataFrame:
+    """The payout fact of every load year, stored and read back."""
+    return run_store_fact(spark, root, "fact_payout")
+
+
+def fact_reservation(spark: SparkSession, root: str) -> DataFrame:
+    """The reservation fact of every load year, stored and read back."""
+    return run_store_fact(spark, root, "fact_reservation")
+
+
+def dim_work(spark: SparkSession, root: str) -> DataFrame:
+    """The work dimension, stored and read back."""
+    return run_store_dimension(spark, root, "dim_work", D.dim_work)
+
+
+def dim_production(spark: SparkSession, root: str) -> DataFrame:
+    """The production dimension, stored and read back."""
+    return run_store_dimension(spark, root, "dim_production", D.dim_production)
+
+
+def dim_rights_holder(spark: SparkSession, root: str) -> DataFrame:
+    """The rights-holder dimension, stored and read back."""
+    return run_store_dimension(spark, root, "dim_rights_holder", D.dim_rights_holder)
+
+
+def dim_holder_name(spark: SparkSession, root: str) -> DataFrame:
+    """The holder-name dimension, stored and read back."""
+    return run_store_dimension(spark, root, "dim_holder_name", D.dim_holder_name)
+
+
+def refresh_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the whole mart and publish its tables together."""
+    return run_refresh_mart(spark, root)
+
+
 def load_staging(spark: SparkSession, root: str) -> DataFrame:
     """Write the staging tables for every load year on payout lines."""
     return run_load_staging(spark, root)
@@ -419,10 +538,3 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys that must stop a load before writing."""
     return unique_key_violations(Inputs(configure(spark), root))
 
-
-__all__ = [
-    "FullCommissionError", "MartStore", "UniqueKeyViolation", "check_unique_keys",
-    "load_catalogue", "load_dimensions", "load_legacy", "load_staging", "load_year",
-    "restart_year_load", "run_load_catalogue", "run_load_dimensions", "run_load_legacy",
-    "run_load_staging", "run_load_year", "run_restart_year_load",
-]

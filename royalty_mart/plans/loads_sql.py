@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from royalty_mart.plans import dimensions_sql as D
 from royalty_mart.plans import facts_sql as FS
+from royalty_mart.plans import reports_sql as R
 from royalty_mart.plans import staging_sql as S
 
 YEAR_TABLES_SQL = {
@@ -61,3 +62,12 @@ LOAD_YEAR_SQL = "\nUNION ALL\n".join(
     _per_year(YEAR_TABLES_SQL) + _whole(STAGING_WHOLE_SQL) + _whole(DIMENSION_SQL)
     + _per_year(FACT_TABLES_SQL))
 RESTART_YEAR_LOAD_SQL = LOAD_YEAR_SQL
+
+REFRESH_MART_SQL = "\nUNION ALL\n".join([LOAD_YEAR_SQL, *_whole({
+    "load_legacy": R.LEGACY_FACT_SQL,
+    "load_catalogue": "SELECT * FROM work_refs",
+    "dim_distribution": D.DIM_DISTRIBUTION_SQL,
+    "dim_legacy_distribution": D.DIM_LEGACY_DISTRIBUTION_SQL,
+    "dim_legacy_process": D.DIM_LEGACY_PROCESS_SQL,
+    "dim_mandate": D.DIM_MANDATE_SQL,
+})])

@@ -31,7 +31,7 @@ from royalty_mart.functions.codes import (
     UNKNOWN_VALUE,
     YES_NO_LABELS,
 )
-from royalty_mart.sources.store import assert_unique, check_unique
+from royalty_mart.sources.store import assert_unique
 from royalty_mart.sources.tables import Inputs, code_list
 
 MAIN_ADDRESS = "01"
@@ -124,15 +124,10 @@ def build_stg_member_candidates(members: DataFrame, code_lists: DataFrame) -> Da
 
 
 def build_stg_member(members: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """The 25-column member profile; ``stg_member_violations`` lists repeated members."""
+    """The 25-column member profile."""
     return build_stg_member_candidates(members, code_lists)
 
 
-def stg_member_violations(members: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Member numbers that would get more than one profile row."""
-    return check_unique(build_stg_member_candidates(members, code_lists), ["member_number"])
-
-
 # --------------------------------------------------------------------------- queries
 
 def member_identity(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from royalty_mart.functions.dates import is_valid_yyyymmdd
 from royalty_mart.functions.text import is_digits
 from royalty_mart.plans.facts import StagingSet, staging_plans
-from royalty_mart.plans.loads import default_store
+from royalty_mart.plans.loads import MartStore, one_at_a_time
 from royalty_mart.plans.members import build_stg_member
 from royalty_mart.sources.store import read_table, replace_table
 from royalty_mart.sources.tables import Inputs
@@ -154,16 +154,22 @@ def build_member_status_summary(profile: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- queries
 
-def dropped_payout_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine: payout lines the fact drops, written as a table and returned."""
+@one_at_a_time
+def run_quarantine(spark: SparkSession, root: str, store: MartStore | None = None) -> DataFrame:
+    """Write the payout lines that the fact drops as a table and return it."""
     i = Inputs(spark, root)
     dropped = build_dropped_payout_lines(
         i.payout_lines, staging_plans(i.processes, i.deductions, i.report_rows))
-    path = default_store(spark).path("quarantine_payout_lines")
-    replace_table(dropped, path, ["load_year", "process_key"])
+    path = store.path("quarantine_payout_lines")
+    replace_table(dropped, path, ["load_year", "process_key", "report_key", "report_row_key", "work_key"])
     return read_table(spark, path)
 
 
+def dropped_payout_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine: payout lines the fact drops, written as a table and returned."""
+    return run_quarantine(spark, root)
+
+
 def strict_cast_violations(spark: SparkSession, root: str) -> DataFrame:
     """Values that would fail a strict conversion, per table, column and value."""
     i = Inputs(spark, root)

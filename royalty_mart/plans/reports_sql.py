@@ -484,3 +484,29 @@ FROM (SELECT count(*) AS n, {_m('coalesce(sum(amount), 0)')} AS amount FROM lega
                            .replace('SELECT l.distributionkey AS dist_key', 'SELECT l.l_id, l.distributionkey AS dist_key')})
         GROUP BY 1 HAVING count(*) > 1)) m""",
 ])
+
+PAYOUT_REPORT_PACK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, {year} AS load_year, count(*) AS row_count, {_m('sum(paid)')} AS paid "
+    f"FROM ({sql}) GROUP BY 2" for name, year, sql in [
+        ("payout_by_area_right", "load_year", PAYOUT_BY_AREA_RIGHT_SQL),
+        ("payout_by_holder", "load_year", PAYOUT_BY_HOLDER_SQL),
+        ("payout_by_society", "load_year", PAYOUT_BY_SOCIETY_SQL),
+        ("payout_by_country", "load_year", PAYOUT_BY_COUNTRY_SQL),
+        ("payout_by_role", "load_year", PAYOUT_BY_ROLE_SQL),
+        ("top_works_per_year", "load_year", TOP_WORKS_PER_YEAR_SQL),
+        ("holder_payouts_with_profile", "load_year", HOLDER_PAYOUTS_WITH_PROFILE_SQL),
+        ("holder_year_over_year", "load_year", HOLDER_YEAR_OVER_YEAR_SQL),
+        ("usage_lag_years", "load_year", USAGE_LAG_YEARS_SQL),
+        ("analogy_payouts", "load_year", ANALOGY_PAYOUTS_SQL),
+        ("deceased_holders_paid", "load_year", DECEASED_HOLDERS_PAID_SQL),
+        ("reservation_vs_payout_by_process", "load_year", RESERVATION_VS_PAYOUT_BY_PROCESS_SQL),
+        ("production_payouts", "CAST(NULL AS INTEGER)", PRODUCTION_PAYOUTS_SQL),
+    ])
+
+RESERVATION_MONTHS_SQL = f"""
+SELECT date_column, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS row_count,
+       {_m('sum(reserved_amount)')} AS reserved, (SELECT count(*) FROM {FR}) AS total_rows
+FROM (SELECT 'date_of_use' AS date_column, date_of_use AS day, reserved_amount FROM {FR}
+      UNION ALL SELECT 'settled_date', settled_date, reserved_amount FROM {FR})
+WHERE day IS NOT NULL GROUP BY 1, 2
+"""

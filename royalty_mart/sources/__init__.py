@@ -1,6 +1,6 @@
 """Reading the mart's inputs and writing its tables."""
 
-from royalty_mart.sources.tables import Inputs, read_input, scan_all_years, scan_year
+from royalty_mart.sources.tables import Inputs, read_input, scan_year
 from royalty_mart.sources.store import (
     UniqueKeyViolation,
     append_rows,
@@ -13,7 +13,6 @@ from royalty_mart.sources.store import (
 __all__ = [
     "Inputs",
     "read_input",
-    "scan_all_years",
     "scan_year",
     "UniqueKeyViolation",
     "append_rows",

@@ -19,11 +19,12 @@ import threading
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from royalty_mart.session import require_checkpoint_root
@@ -33,24 +34,50 @@ class UniqueKeyViolation(RuntimeError):
     """A key that must be unique occurs more than once; nothing was written."""
 
 
-def _ordered(df: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+#: What a table is stored ordered by: columns, or functions that give an expression.
+Keys = Sequence[str | Callable[[], Column]]
+
+
+def _ordered(df: DataFrame, keys: Keys | None, parts: int | None = None) -> DataFrame:
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    order = [k() if callable(k) else F.col(k) for k in keys]
+    return df.repartitionByRange(*([parts] if parts else []), *order).sortWithinPartitions(*order)
+
+
+#: Months are counted from here; earlier dates share the first one.
+FIRST_MONTH, MONTH_BITS = 1990 * 12, 10
+
+
+def interleaved(first: str, second: str) -> Callable[[], Column]:
+    """An order in which rows near each other have both dates near each other.
+
+    It alternates the bits of the two dates' months. Files of rows in this order span
+    few months of either date, so a search by one date alone skips most of them.
+    """
+    def month(day: str) -> Column:
+        found = F.year(day) * 12 + F.month(day) - FIRST_MONTH
+        return F.coalesce(F.greatest(F.lit(1), F.least(found, F.lit((1 << MONTH_BITS) - 1))), F.lit(0))
+
+    def order() -> Column:
+        bits = [F.shiftleft(F.shiftright(month(day), i).bitwiseAND(1), 2 * i + at)
+                for i in range(MONTH_BITS) for at, day in ((1, first), (0, second))]
+        return reduce(Column.bitwiseOR, bits)
+    return order
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str] | None = None,
-                    mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet files range-ordered by ``keys``."""
-    _ordered(df, keys).write.mode(mode).parquet(path)
+def write_clustered(df: DataFrame, path: str, keys: Keys | None = None,
+                    mode: str = "overwrite", parts: int | None = None) -> None:
+    """Write ``df`` as Parquet files (``parts`` of them, if given) range-ordered by ``keys``."""
+    _ordered(df, keys, parts).write.mode(mode).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, keys: Sequence[str] | None = None) -> None:
+def replace_table(df: DataFrame, path: str, keys: Keys | None = None) -> None:
     """Replace the table at ``path`` whole with ``df``."""
     write_clustered(df, path, keys, mode="overwrite")
 
 
-def append_rows(df: DataFrame, path: str, keys: Sequence[str] | None = None) -> None:
+def append_rows(df: DataFrame, path: str, keys: Keys | None = None) -> None:
     """Add the rows of ``df`` to the table at ``path``."""
     write_clustered(df, path, keys, mode="append")
 
@@ -60,7 +87,7 @@ def year_path(path: str, year: int) -> str:
 
 
 def replace_year(df: DataFrame, path: str, year: int,
-                 keys: Sequence[str] | None = None) -> None:
+                 keys: Keys | None = None) -> None:
     """Replace load year ``year`` of the yearly table at ``path`` with ``df``.
 
     ``df`` may hold other years; only rows of ``year`` are written, without
@@ -83,7 +110,7 @@ def file_names(spark: SparkSession, path: str) -> set[str]:
 
 
 def replace_years(df: DataFrame, path: str, years: Sequence[int],
-                  keys: Sequence[str] | None = None) -> dict[int, int]:
+                  keys: Keys | None = None) -> dict[int, int]:
     """Replace load years ``years`` of the yearly table at ``path`` in one write.
 
     Rows of other years in ``df`` are ignored. Years are written with a
@@ -97,8 +124,7 @@ def replace_years(df: DataFrame, path: str, years: Sequence[int],
     years = sorted({int(y) for y in years})
     before = {y: file_names(spark, year_path(path, y)) for y in years}
     rows = df.where(F.col("load_year").isin(*years))
-    order = ["load_year", *(keys or [])]
-    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    (_ordered(rows, ["load_year", *(keys or [])])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_year").parquet(path))
     for y in years:

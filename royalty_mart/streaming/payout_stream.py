@@ -20,14 +20,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from royalty_mart.plans.facts import fact_payout_from_staging, payout_context, staging_plans
 from royalty_mart.plans.loads import default_store
 from royalty_mart.schemas import MONEY_SUM, PAYOUT_FACT_COLUMNS, input_schema
-from royalty_mart.sources.store import read_table
+from royalty_mart.sources.store import file_names, read_table
 from royalty_mart.sources.tables import Inputs
 
 # File names of payout line files in an input folder.
@@ -81,10 +80,7 @@ def progress_folder(name: str, store_root: str) -> str:
 
 def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stream's output table; empty (with its schema) before the first batch."""
-    try:
-        return read_table(spark, path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_table(spark, path) if file_names(spark, path) else spark.createDataFrame([], schema)
 
 
 def run_stream_fact_payout(spark: SparkSession, root: str, source: str, output: str,

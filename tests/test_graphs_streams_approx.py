@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import process, table
 from conftest import rows_of
 from royalty_mart.operators.graph import follow_to_root, reachable_ends
-from royalty_mart.plans import facts, reports
+from royalty_mart.plans import facts, loads, reports
 from royalty_mart.plans.lineage import build_analogy_chain_roots
 from royalty_mart.sources.tables import Inputs
 from royalty_mart.streaming import payout_stream as ps
@@ -106,7 +106,7 @@ def test_stream_fact_survives_restart_and_equals_batch(spark, sf0001, scratch_di
                               max_files_per_trigger=1).awaitTermination()
     ps.run_stream_fact_payout(spark, sf0001, source + "/*", out, progress).awaitTermination()
     got = spark.read.parquet(out).select(*facts.PAYOUT_FACT_NAMES)
-    assert rows_of(got) == rows_of(facts.fact_payout(spark, sf0001))
+    assert rows_of(got) == rows_of(loads.fact_payout(spark, sf0001))
 
 
 def test_stream_totals_equal_batch_totals(spark, sf0001, scratch_dir):
@@ -127,7 +127,7 @@ def test_approx_distinct_within_five_percent(spark, sf001):
 
 
 def test_approx_quantiles_rank_error_within_one_percent(spark, sf001):
-    fact = facts.fact_payout(spark, sf001)
+    fact = loads.fact_payout(spark, sf001)
     values = {}
     for r in fact.where(F.col("amount_distributed").isNotNull()).select(
             "load_year", "dist_area_code_key", "amount_distributed").collect():
@@ -162,4 +162,4 @@ def test_stream_fact_rerun_of_an_unrecorded_batch_adds_nothing(spark, sf0001, sc
     ps.run_stream_fact_payout(spark, sf0001, source + "/*", out, progress,
                               max_files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(out).select(*facts.PAYOUT_FACT_NAMES)
-    assert rows_of(got) == rows_of(facts.fact_payout(spark, sf0001))
+    assert rows_of(got) == rows_of(loads.fact_payout(spark, sf0001))

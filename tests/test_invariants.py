@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from royalty_mart.operators import drop_superseded, latest_snapshot
-from royalty_mart.plans import facts, reports
+from royalty_mart.plans import facts, loads, reports
 
 
 def random_versions(rng, n=60):
@@ -48,7 +48,7 @@ def test_latest_row_rules_match_brute_force(spark):
 
 
 def test_gross_is_commission_plus_net_on_every_row(spark, sf001):
-    fact = facts.fact_payout(spark, sf001)
+    fact = loads.fact_payout(spark, sf001)
     bad = fact.where(F.col("amount_to_distribute")
                      != F.col("commission_amount") + F.col("amount_after_commission")).count()
     assert bad == 0

@@ -10,9 +10,18 @@ from royalty_mart.sources.tables import Inputs
 FORBIDDEN = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin")
 
+
+def payout_fact(spark, root):
+    return facts.fact_payout_from(Inputs(spark, root))
+
+
+def reservation_fact(spark, root):
+    return facts.fact_reservation_from(Inputs(spark, root))
+
+
 QUERIES = [
     staging.stg_commission, staging.stg_deduction_shares, staging.stg_report_rows,
-    staging.stg_report_works, members.stg_member, facts.fact_payout, facts.fact_reservation,
+    staging.stg_report_works, members.stg_member, payout_fact, reservation_fact,
     dimensions.dim_work, dimensions.dim_production, dimensions.dim_rights_holder,
     dimensions.dim_holder_name, dimensions.dim_society, dimensions.dim_country,
     legacy.legacy_payout_fact, legacy.union_payout_facts, reports.payout_by_area_right,
@@ -54,6 +63,12 @@ def test_reports_read_only_the_columns_they_use(spark, sf0001):
             assert unused not in schema, unused
 
 
+@pytest.mark.parametrize("query", [reports.payout_by_area_right, reports.holder_year_over_year,
+                                   reports.top_works_per_year, reports.holder_statements])
+def test_reports_never_copy_a_line(spark, sf0001, query):
+    assert "array_repeat" not in plan_of(query(spark, sf0001))
+
+
 def test_window_top_k_is_limited_before_its_shuffle(spark, sf0001):
     plan = plan_of(reports.top_works_per_year(spark, sf0001))
     assert "WindowGroupLimit" in plan

@@ -16,6 +16,7 @@ from royalty_mart.plans import (
     quality,
     reports,
     reports_sql as rsql,
+    stored_reports,
     tieout,
 )
 from royalty_mart.streaming import payout_stream
@@ -27,10 +28,10 @@ CASES = {
     "dim_process": (dimensions.dim_process, dsql.DIM_PROCESS_SQL),
     "dim_society": (dimensions.dim_society, dsql.DIM_SOCIETY_SQL),
     "dim_country": (dimensions.dim_country, dsql.DIM_COUNTRY_SQL),
-    "dim_work": (dimensions.dim_work, dsql.DIM_WORK_SQL),
-    "dim_production": (dimensions.dim_production, dsql.DIM_PRODUCTION_SQL),
-    "dim_rights_holder": (dimensions.dim_rights_holder, dsql.DIM_RIGHTS_HOLDER_SQL),
-    "dim_holder_name": (dimensions.dim_holder_name, dsql.DIM_HOLDER_NAME_SQL),
+    "dim_work": (loads.dim_work, dsql.DIM_WORK_SQL),
+    "dim_production": (loads.dim_production, dsql.DIM_PRODUCTION_SQL),
+    "dim_rights_holder": (loads.dim_rights_holder, dsql.DIM_RIGHTS_HOLDER_SQL),
+    "dim_holder_name": (loads.dim_holder_name, dsql.DIM_HOLDER_NAME_SQL),
     "dim_role": (dimensions.dim_role, dsql.DIM_ROLE_SQL),
     "dim_right_type": (dimensions.dim_right_type, dsql.DIM_RIGHT_TYPE_SQL),
     "dim_commission_type": (dimensions.dim_commission_type, dsql.DIM_COMMISSION_TYPE_SQL),
@@ -103,6 +104,10 @@ CASES = {
     "payout_by_distribution_event": (reports.payout_by_distribution_event,
                                      rsql.PAYOUT_BY_DISTRIBUTION_EVENT_SQL),
     "mart_tieout": (tieout.mart_tieout, rsql.MART_TIEOUT_SQL),
+    "payout_report_pack": (stored_reports.payout_report_pack, rsql.PAYOUT_REPORT_PACK_SQL),
+    "refresh_mart": (loads.refresh_mart, loads_sql.REFRESH_MART_SQL),
+    "write_date_skipping": (lambda *a: stored_reports.write_date_skipping(*a).drop("rows_read"),
+                            rsql.RESERVATION_MONTHS_SQL),
     "stream_fact_payout": (payout_stream.stream_fact_payout, rsql.FP[1:-1]),
 }
 

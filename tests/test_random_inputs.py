@@ -16,7 +16,7 @@ import pytest
 
 from builders import table
 from conftest import assert_matches_sql
-from royalty_mart.plans import facts, facts_sql, quality, reports_sql, staging, staging_sql
+from royalty_mart.plans import facts, facts_sql, loads, quality, reports_sql, staging, staging_sql
 from royalty_mart.schemas import INPUT_SCHEMAS
 
 
@@ -96,8 +96,8 @@ def random_root(spark, request, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query,sql", [
-    (facts.fact_payout, facts_sql.FACT_PAYOUT_SQL),
-    (facts.fact_reservation, facts_sql.FACT_RESERVATION_SQL),
+    (loads.fact_payout, facts_sql.FACT_PAYOUT_SQL),
+    (loads.fact_reservation, facts_sql.FACT_RESERVATION_SQL),
     (staging.stg_deduction_shares, staging_sql.STG_DEDUCTION_SHARES_SQL),
     (staging.stg_commission, staging_sql.STG_COMMISSION_SQL),
     (staging.stg_report_works, staging_sql.STG_REPORT_WORKS_SQL),

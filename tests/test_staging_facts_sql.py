@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
-from royalty_mart.plans import facts, facts_sql, staging, staging_sql
+from royalty_mart.plans import facts_sql, loads, staging, staging_sql
 
 CASES = [
     (staging.stg_commission, staging_sql.STG_COMMISSION_SQL),
@@ -15,8 +15,8 @@ CASES = [
     (staging.stg_report_rows, staging_sql.STG_REPORT_ROWS_SQL),
     (staging.stg_report_works, staging_sql.STG_REPORT_WORKS_SQL),
     (staging.stg_work_grading, staging_sql.STG_WORK_GRADING_SQL),
-    (facts.fact_payout, facts_sql.FACT_PAYOUT_SQL),
-    (facts.fact_reservation, facts_sql.FACT_RESERVATION_SQL),
+    (loads.fact_payout, facts_sql.FACT_PAYOUT_SQL),
+    (loads.fact_reservation, facts_sql.FACT_RESERVATION_SQL),
 ]
 
 
