@@ -162,10 +162,15 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, **how) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, all columns kept."""
-    copies = (simhash_components(docs, **how)
-              .where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti")
+    """``docs`` with one document of each group of near-duplicates, all columns kept.
+
+    Rows are told apart by a hash of doc_id and text, so different texts may share an id
+    or have none. Rows that repeat both count as one document and stay or go together.
+    """
+    row = F.xxhash64("doc_id", "text")
+    copies = (simhash_components(docs.select(row.alias("doc_id"), "text"), **how)
+              .where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy")))
+    return docs.join(copies, row == copies["copy"], "left_anti")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -242,3 +242,26 @@ def test_pipeline_runs_every_stage(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, root)
     assert 0 < packed.select("doc_id").distinct().count() <= spark.read.parquet(f"{root}/documents.parquet").count()
+
+
+# Made up: different texts under one id, rows without id, columns with the names that the tools use.
+SHARED = [(1, "only here in the first text of this id", "x"), (1, "a line that two documents hold in full\nand one of its own here", "x"),
+          (2, "a line that two documents hold in full", "x"), (None, "only here, in a row without any id at all", "x"),
+          (None, "a line that two documents hold in full", "x"), (3, "", "x"), (4, None, "x")]
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    docs = spark.createDataFrame(SHARED, "doc_id long, text string, gone string")
+    left = sorted(((r.doc_id, r.text) for r in lines.drop_repeated_lines(docs).collect()), key=str)
+    whole = [t for _, t in left if t and "two documents hold" in t]
+    assert len(left) == len(SHARED) and len(whole) == 1
+    assert {(1, SHARED[0][1]), (None, SHARED[3][1]), (3, ""), (4, None)} <= set(left)
+    kept = {(r.doc_id, r.text) for r in lines.drop_repeated_lines(docs, keep_emptied=False).collect()}
+    assert {(3, ""), (4, None), (1, SHARED[0][1])} <= kept and len(kept) == 6 and 2 not in {i for i, _ in kept}
+
+
+def test_near_duplicates_of_shared_ids_leave_other_texts_alone(spark):
+    docs = spark.createDataFrame(SHARED, "doc_id long, text string, copy string")
+    left = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert (1, SHARED[0][1]) in left and (None, SHARED[3][1]) in left
+    assert sum(t == SHARED[2][1] for _, t in left) == 1 and sum(not t for _, t in left) == 1
