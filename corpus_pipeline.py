@@ -33,9 +33,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that consist of repeated lines alone go; ``n_chars`` follows the text."""
-    left = drop_repeated_lines(docs)
-    return (left.where((F.length("text") > 0) | F.col("text").isNull())
-            .withColumn("n_chars", F.length("text").cast("long")))
+    return drop_repeated_lines(docs, keep_emptied=False).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
