@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from royalty_mart.sources.store import materialize
 
 
-
 def _cut_lineage(df: DataFrame, round_no: int) -> DataFrame:
     # Each round reads the previous state twice, so an uncut plan would
     # double in size every round: materialize every round.
@@ -103,3 +102,23 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     return state.select(
         "node", F.when(F.col("done"), F.col("ptr")).alias("root"),
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
+
+
+def lowest_connected(links: DataFrame) -> DataFrame:
+    """(node, low): the lowest node that each node of ``links`` (node, via) is connected with, itself included.
+
+    Nodes that share a ``via`` are connected. Each round takes the lowest known node
+    of every ``via`` and then follows that node to its own lowest, which shortens long
+    chains. Nodes are never compared in pairs, however many share a ``via``.
+    """
+    links = materialize(links)
+    known = links.select("node", F.col("node").alias("low")).distinct()
+    while True:
+        shared = links.join(known, "node").groupBy("via").agg(F.min("low").alias("low"))
+        near = links.join(shared, "via").groupBy("node").agg(F.min("low").alias("near"))
+        beyond = known.select(F.col("node").alias("near"), F.col("low").alias("beyond"))
+        found = materialize(near.join(beyond, "near").join(known, "node").select(
+            "node", F.least("near", "beyond").alias("low"), (F.least("near", "beyond") < F.col("low")).alias("moved")))
+        known = found.drop("moved")
+        if found.where("moved").isEmpty():
+            return known

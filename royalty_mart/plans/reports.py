@@ -414,6 +414,37 @@ def build_payout_by_distribution_event(fact: DataFrame, fact_res: DataFrame,
         F.count_distinct("dist_key").alias("distributions"), *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money])
 
 
+def build_expected_releases(fact: DataFrame, fact_res: DataFrame) -> DataFrame:
+    """What each holder will get when the amounts still held back are released.
+
+    A work's unsettled reservations are split by what its holders were paid for it,
+    in whole ten-thousandths; what rounding leaves over goes to the best-paid holder.
+    """
+    zero = F.lit(0).cast(MONEY_SUM)
+    pool = (fact_res.where(F.col("settled_date").isNull()).groupBy("ice_work_key")
+            .agg(F.coalesce(_sum("reserved_amount", "pool"), zero).alias("pool")))
+    paid = (fact.where(F.col("ice_work_key").isNotNull() & F.col("ice_ip_base_key").isNotNull())
+            .groupBy(F.col("ice_work_key").alias("work"), "ice_ip_base_key")
+            .agg(_sum("amount_distributed", "paid")).where(F.col("paid") > 0))
+    total = paid.groupBy("work").agg(
+        F.sum("paid").cast(MONEY_SUM).alias("total"),
+        F.max(F.struct("paid", (-F.col("ice_ip_base_key")).alias("lowest"))).alias("best"))
+    shares = pool.join(paid.join(total, "work"), F.col("ice_work_key") == F.col("work"), "left")
+
+    def units(col: str) -> str:
+        return f"CAST({col} * 10000 AS DECIMAL(18,0))"
+
+    part = F.expr(f"sign(pool) * ((2 * abs({units('pool')}) * {units('paid')} + {units('total')}) div (2 * {units('total')}))")
+    shares = shares.withColumn("expected", (part.cast("decimal(24,0)") / 10000).cast(MONEY_SUM))
+    given = shares.groupBy(F.col("work").alias("w")).agg(F.sum("expected").cast(MONEY_SUM).alias("given"))
+    is_best = F.col("ice_ip_base_key") == -F.col("best.lowest")
+    return shares.join(given, F.col("work") == F.col("w"), "left").select(
+        "ice_work_key", "ice_ip_base_key", "paid",
+        F.when(F.col("work").isNull(), F.col("pool"))
+        .when(is_best, F.col("expected") + F.col("pool") - F.col("given"))
+        .otherwise(F.col("expected")).cast(MONEY_SUM).alias("expected"))
+
+
 # --------------------------------------------------------------------------- queries
 
 def payout_by_area_right(spark: SparkSession, root: str) -> DataFrame:
@@ -602,3 +633,9 @@ def payout_by_distribution_event(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return build_payout_by_distribution_event(
         counted_payout_from(i), counted_reservation_from(i), build_dim_distribution(i.distributions))
+
+
+def expected_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of what each holder receives when the amounts still held back are released."""
+    i = Inputs(spark, root)
+    return build_expected_releases(counted_payout_from(i), counted_reservation_from(i))

@@ -7,7 +7,12 @@ from royalty_mart.plans.dimensions_sql import (
     DIM_DISTRIBUTION_CODE_SQL,
     DIM_HOLDER_NAME_SQL,
     DIM_COMMISSION_TYPE_SQL,
+    DIM_AREA_SQL,
     DIM_COUNTRY_SQL,
+    DIM_RESERVE_APPROVAL_SQL,
+    DIM_RESERVE_STATUS_SQL,
+    DIM_RIGHT_TYPE_SQL,
+    DIM_ROLE_SQL,
     DIM_DISTRIBUTION_SQL,
     DIM_PROCESS_SQL,
     DIM_PRODUCTION_SQL,
@@ -15,6 +20,7 @@ from royalty_mart.plans.dimensions_sql import (
     DIM_SOCIETY_SQL,
     DIM_WORK_SQL,
     STG_MEMBER_SQL,
+    _name,
 )
 from royalty_mart.plans.facts_sql import FACT_PAYOUT_SQL, FACT_RESERVATION_SQL
 from royalty_mart.plans.staging_sql import (
@@ -510,3 +516,87 @@ FROM (SELECT 'date_of_use' AS date_column, date_of_use AS day, reserved_amount F
       UNION ALL SELECT 'settled_date', settled_date, reserved_amount FROM {FR})
 WHERE day IS NOT NULL GROUP BY 1, 2
 """
+
+EXPECTED_RELEASES_SQL = f"""
+WITH pool AS (SELECT ice_work_key, {_m('coalesce(sum(reserved_amount), 0)')} AS pool
+              FROM {FR} WHERE settled_date IS NULL GROUP BY 1),
+paid AS (SELECT ice_work_key AS work, ice_ip_base_key, {_m('sum(amount_distributed)')} AS paid
+         FROM {FP} WHERE ice_work_key IS NOT NULL AND ice_ip_base_key IS NOT NULL
+         GROUP BY 1, 2 HAVING sum(amount_distributed) > 0),
+u AS (SELECT p.ice_work_key, p.pool, h.ice_ip_base_key, h.paid, CAST(p.pool * 10000 AS HUGEINT) AS pu,
+             CAST(h.paid * 10000 AS HUGEINT) AS hu, CAST(sum(h.paid) OVER w * 10000 AS HUGEINT) AS tu,
+             row_number() OVER (PARTITION BY p.ice_work_key ORDER BY h.paid DESC, h.ice_ip_base_key) AS place
+      FROM pool p LEFT JOIN paid h ON h.work = p.ice_work_key WINDOW w AS (PARTITION BY p.ice_work_key)),
+e AS (SELECT *, CASE WHEN pu < 0 THEN -1 ELSE 1 END * ((2 * abs(pu) * hu + tu) // (2 * tu)) AS eu FROM u)
+SELECT ice_work_key, ice_ip_base_key, paid,
+       CASE WHEN ice_ip_base_key IS NULL THEN pool
+            ELSE {_m("CAST(eu + CASE WHEN place = 1 THEN pu - sum(eu) OVER (PARTITION BY ice_work_key) ELSE 0 END AS DECIMAL(24,0)) * CAST(0.0001 AS DECIMAL(4,4))")}
+            END AS expected
+FROM e
+"""
+
+_STAR_DIMENSIONS_SQL = {
+    "dist_area_code_key": ("area_key", DIM_AREA_SQL), "dist_code_group_key": ("dist_code_group_key", DIM_CODE_GROUP_SQL),
+    "dist_code_key": ("dist_code_key", DIM_DISTRIBUTION_CODE_SQL), "process_key": ("process_key", DIM_PROCESS_SQL),
+    "ice_work_key": ("ice_work_key", DIM_WORK_SQL), "ice_ip_base_key": ("ip_base_key", DIM_RIGHTS_HOLDER_SQL),
+    "ice_ip_name_key": ("ip_name_key", DIM_HOLDER_NAME_SQL),
+    "commission_type_key": ("commission_type_key", DIM_COMMISSION_TYPE_SQL),
+    "society_code": ("society_code", DIM_SOCIETY_SQL), "usage_report_society_code": ("society_code", DIM_SOCIETY_SQL),
+    "help_society_code": ("society_code", DIM_SOCIETY_SQL), "production_key": ("production_key", DIM_PRODUCTION_SQL),
+    "country_of_use_code": ("country_code", DIM_COUNTRY_SQL), "cae_code": ("cae_code", DIM_ROLE_SQL),
+    "type_of_right": ("type_of_right", DIM_RIGHT_TYPE_SQL),
+    "approved_for_distribution": ("approval_key", DIM_RESERVE_APPROVAL_SQL),
+    "res_status": ("res_status_key", DIM_RESERVE_STATUS_SQL),
+}
+
+
+def _star(fact_name: str, fact: str, amount: str, columns: list[str]) -> list[str]:
+    return [f"""
+SELECT '{fact_name}' AS fact_name, f.load_year, '{c}' AS key_column, count(*) AS lines, count(*) FILTER (f.{c} IS NULL) AS null_keys,
+       count(*) FILTER (f.{c} IS NOT NULL AND d.n IS NULL) AS orphans,
+       count(DISTINCT f.{c}) FILTER (d.n IS NULL) AS orphan_keys,
+       {_m(f'coalesce(sum(f.{amount}) FILTER (f.{c} IS NOT NULL AND d.n IS NULL), 0)')} AS orphan_amount,
+       count(*) FILTER (d.n > 1) AS ambiguous
+FROM {fact} f LEFT JOIN (SELECT {_STAR_DIMENSIONS_SQL[c][0]} AS k, count(*) AS n FROM ({_STAR_DIMENSIONS_SQL[c][1]}) GROUP BY 1) d
+     ON d.k = f.{c}
+GROUP BY f.load_year""" for c in columns]
+
+
+_RESERVATION_ONLY = ["approved_for_distribution", "res_status"]
+STAR_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    _star("payout", "fp", "amount_distributed", [c for c in _STAR_DIMENSIONS_SQL if c not in _RESERVATION_ONLY])
+    + _star("reservation", "fr", "reserved_amount", [
+        "dist_area_code_key", "dist_code_group_key", "dist_code_key", "process_key", "ice_work_key",
+        "commission_type_key", "country_of_use_code", *_RESERVATION_ONLY]))
+STAR_INTEGRITY_SQL = f"WITH fp AS MATERIALIZED {FP}, fr AS MATERIALIZED {FR} {STAR_INTEGRITY_SQL}"
+
+
+def _periods(entity: str, key: str, name: str, versions: str, fact_key: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity, p.k AS entity_key, p.name, p.from_dist, p.to_dist, count(f.dist_key) AS lines,
+       {_m('sum(f.amount_distributed)')} AS paid
+FROM (SELECT k, name, d AS from_dist, lead(d) OVER w AS to_dist, row_number() OVER w = 1 AS is_first
+      FROM (SELECT *, lag(name) OVER v AS prev, row_number() OVER v AS place
+            FROM (SELECT {key} AS k, distributionkey AS d, max({name}) AS name FROM {versions} GROUP BY 1, 2)
+            WINDOW v AS (PARTITION BY k ORDER BY d))
+      WHERE place = 1 OR name IS DISTINCT FROM prev WINDOW w AS (PARTITION BY k ORDER BY d)) p
+LEFT JOIN {FP} f ON f.{fact_key} = p.k AND (p.is_first OR f.dist_key >= p.from_dist)
+     AND (p.to_dist IS NULL OR f.dist_key < p.to_dist)
+GROUP BY 2, 3, 4, 5"""
+
+
+DUPLICATE_WORKS_SQL = f"""
+WITH RECURSIVE pairs AS (
+  SELECT DISTINCT a.workkey AS a, b.workkey AS b FROM work_refs a JOIN work_refs b
+  ON a.reftype = b.reftype AND a.reference = b.reference WHERE trim(a.reference) <> ''),
+reach AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON p.a = r.b),
+g AS (SELECT a AS work, min(b) AS main, count(*) AS works FROM reach GROUP BY 1 HAVING count(*) > 1),
+t AS (SELECT ice_work_key, max(work_title) AS work_title FROM ({DIM_WORK_SQL}) GROUP BY 1),
+p AS (SELECT ice_work_key, {_m('sum(amount_distributed)')} AS paid FROM {FP} GROUP BY 1)
+SELECT g.work AS ice_work_key, g.main AS main_work_key, g.works, t.work_title, p.paid
+FROM g LEFT JOIN t ON t.ice_work_key = g.work LEFT JOIN p ON p.ice_work_key = g.work
+"""
+
+REGISTRATION_HISTORY_SQL = "\nUNION ALL\n".join([
+    _periods("work", "iceworkkey", "worktitle", "work_versions", "ice_work_key"),
+    _periods("holder", "iceipbasekey", _name("ipbfirstname", "ipbname"), "holder_versions", "ice_ip_base_key")])

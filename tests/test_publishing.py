@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import money, payout_line, process, report_row, table
 from conftest import rows_of
+from royalty_mart.operators.graph import lowest_connected
 from royalty_mart.plans import loads, reports, tieout
 from royalty_mart.plans.changed_years import reload_changed_years
 from royalty_mart.plans.dimensions import build_dim_work
@@ -128,3 +129,20 @@ def test_a_member_with_two_profiles_stops_every_query_that_uses_it(spark, scratc
                   reports.deceased_holders_paid, reports.payout_by_gender_county):
         with pytest.raises(loads.UniqueKeyViolation):
             query(spark, root)
+
+
+def test_what_rounding_leaves_goes_to_the_best_paid_holder(spark):
+    fact = spark.createDataFrame([(1, 7, Decimal(1)), (1, 8, Decimal(1)), (1, 9, Decimal(1)), (1, 5, Decimal(-3)), (2, 7, Decimal(-1))],
+                                 "ice_work_key long, ice_ip_base_key long, amount_distributed decimal(18,4)")
+    held = spark.createDataFrame([(1, Decimal(-10)), (2, Decimal(4)), (None, Decimal(2)), (None, None)],
+                                 "ice_work_key long, reserved_amount decimal(18,4)").withColumn("settled_date", F.lit(None).cast("date"))
+    got = {(r.ice_work_key, r.ice_ip_base_key): r.expected
+           for r in reports.build_expected_releases(counted(fact), counted(held)).collect()}
+    assert got == {(1, 7): money("-3.3334"), (1, 8): money("-3.3333"), (1, 9): money("-3.3333"), (2, None): money(4), (None, None): money(2)}
+
+
+def test_long_chains_of_shared_references_form_one_group(spark):
+    links = spark.createDataFrame([(i, f"r{j}") for i in range(60) for j in (i, i + 1)] + [(100 + i, "s") for i in range(50)],
+                                  "node long, via string")
+    low = {r.node: r.low for r in lowest_connected(links).collect()}
+    assert low == {**{i: 0 for i in range(60)}, **{100 + i: 100 for i in range(50)}}

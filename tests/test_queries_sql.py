@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_matches_sql
 from royalty_mart.plans import (
     dimensions,
+    integrity,
     loads_sql,
     dimensions_sql as dsql,
     legacy,
@@ -14,6 +15,7 @@ from royalty_mart.plans import (
     loads,
     members,
     quality,
+    registrations,
     reports,
     reports_sql as rsql,
     stored_reports,
@@ -104,6 +106,10 @@ CASES = {
     "payout_by_distribution_event": (reports.payout_by_distribution_event,
                                      rsql.PAYOUT_BY_DISTRIBUTION_EVENT_SQL),
     "mart_tieout": (tieout.mart_tieout, rsql.MART_TIEOUT_SQL),
+    "expected_releases": (reports.expected_releases, rsql.EXPECTED_RELEASES_SQL),
+    "star_integrity": (integrity.star_integrity, rsql.STAR_INTEGRITY_SQL),
+    "registration_history": (registrations.registration_history, rsql.REGISTRATION_HISTORY_SQL),
+    "duplicate_works": (registrations.duplicate_works, rsql.DUPLICATE_WORKS_SQL),
     "payout_report_pack": (stored_reports.payout_report_pack, rsql.PAYOUT_REPORT_PACK_SQL),
     "refresh_mart": (loads.refresh_mart, loads_sql.REFRESH_MART_SQL),
     "write_date_skipping": (lambda *a: stored_reports.write_date_skipping(*a).drop("rows_read"),
