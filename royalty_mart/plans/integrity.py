@@ -69,9 +69,14 @@ def build_star_integrity(fact_name: str, fact: DataFrame, amount: str, keys: Dat
 
 
 def star_integrity(spark: SparkSession, root: str) -> DataFrame:
-    """Keys of both facts that are null, unknown or ambiguous in their dimension, and the money affected."""
+    """Keys of both facts that are null, unknown or ambiguous in their dimension, and the money affected.
+
+    Works with two gradings and members with two profiles, which stop a load, count as ambiguous here.
+    """
     i = Inputs(spark, root)
-    names = {name for name, _ in DIMENSION_OF.values()}
-    keys = dimension_keys({name: getattr(D, name)(spark, root) for name in names})
+    unchecked = {"dim_work": D.build_dim_work(i.work_versions),
+                 "dim_rights_holder": D.build_dim_rights_holder(i.holder_versions, i.members, i.code_lists)}
+    names = {name for name, _ in DIMENSION_OF.values()} - unchecked.keys()
+    keys = dimension_keys(unchecked | {name: getattr(D, name)(spark, root) for name in names})
     return (build_star_integrity("payout", counted_payout_from(i), "amount_distributed", keys)
             .unionByName(build_star_integrity("reservation", counted_reservation_from(i), "reserved_amount", keys)))
