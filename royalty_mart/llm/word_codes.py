@@ -1,0 +1,205 @@
+"""Lines of text as short codes, one for each word, and what such lines are found and told apart by.
+
+Whole batches are turned into numpy arrays of characters, so no word is handled alone.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+import unicodedata
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+
+#: First and last code points of scripts that put no blanks between words: Thai and
+#: Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED_SCRIPTS = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF),
+                    (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+
+#: Characters, or words, that are hashed at once; it bounds the memory for long texts.
+BLOCK = 1 << 20
+
+#: Parities kept of each line, 64 bits each.
+PARITIES = 4
+
+LETTER, MARK, SPACE, UNSPACED = 1, 2, 4, 8
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_HAS_LETTER = re.compile(r"[^\W_]")
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """For each code point the sum of the kinds above that it belongs to."""
+    chars = [chr(code) for code in range(sys.maxunicode + 1)]
+    kinds = np.array([LETTER if c.isalnum() else SPACE if c.isspace() else 0 for c in chars], np.uint8)
+    kinds |= np.array([MARK if unicodedata.category(c)[0] == "M" else 0 for c in chars], np.uint8)
+    for first, last in UNSPACED_SCRIPTS:
+        kinds[first:last + 1] |= UNSPACED
+    return kinds
+
+
+@cache
+def _powers() -> np.ndarray:
+    return np.cumprod(np.full(2 * BLOCK + 2, _ODD))
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit hashes of 64-bit ``values``."""
+    values = (values ^ (values >> np.uint64(32))) * _ODD
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(32))
+
+
+def _pieces(lines: Sequence[str]) -> Iterator[tuple[int, str]]:
+    """Each line with its number; lines longer than a block are cut, at a blank where there is one."""
+    for number, line in enumerate(lines):
+        start = 0
+        while len(line) - start > BLOCK:
+            end = line.rfind(" ", start + 1, start + BLOCK)
+            end = end if end > 0 else start + BLOCK
+            yield number, line[start:end]
+            start = end
+        yield number, line[start:]
+
+
+def _coded_block(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(codes, text number) of every word of ``texts``."""
+    chars = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
+    kinds = character_kinds()[chars]
+    before = np.concatenate([np.array([SPACE], np.uint8), kinds[:-1]])
+    space, mark = kinds & SPACE > 0, kinds & MARK > 0
+    starts = np.flatnonzero(~space & ((before & SPACE > 0) | (~mark & ((kinds | before) & UNSPACED > 0))))
+    if not len(starts):
+        return np.zeros(0, np.uint16), np.zeros(0, np.int64)
+    lengths = np.diff(np.append(starts, len(chars)))
+    place = np.arange(starts[0], len(chars)) - np.repeat(starts, lengths)
+    values = np.where(space, np.uint64(0), mixed(chars.astype(np.uint64) + np.uint64(1)))[starts[0]:] * _powers()[place]
+    codes = (mixed(np.add.reduceat(values, starts - starts[0])) >> np.uint64(49)).astype(np.uint16) + np.uint16(0x1000)
+    # Bare marks, such as the bars between the cells of a table, are no words.
+    word = np.maximum.reduceat(kinds & LETTER, starts) > 0
+    return codes[word], np.searchsorted(np.flatnonzero(chars == 10), starts[word])
+
+
+def word_codes(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words of all ``lines``, one after the other, and each line's number of words.
+
+    There are 32,768 codes, all of them letters of the basic plane; different words
+    rarely share one. In scripts without blanks each character is a word.
+    """
+    counts, codes, block, size = np.zeros(len(lines), np.int64), [np.zeros(0, np.uint16)], [], 0
+
+    def code_block() -> None:
+        found, text = _coded_block([piece for _, piece in block])
+        codes.append(found)
+        np.add.at(counts, np.array([number for number, _ in block])[text], 1)
+
+    for piece in _pieces(lines):
+        if block and size + len(piece[1]) > BLOCK:
+            code_block()
+            block, size = [], 0
+        block.append(piece)
+        size += len(piece[1]) + 1
+    if block:
+        code_block()
+    return np.concatenate(codes), counts
+
+
+def written(codes: np.ndarray) -> np.ndarray:
+    """``codes`` as UTF-8, in which each takes three bytes."""
+    return np.stack([0xE0 | codes >> 12, 0x80 | codes >> 6 & 0x3F, 0x80 | codes & 0x3F], axis=1).astype(np.uint8)
+
+
+def read(text: bytes) -> np.ndarray:
+    """The codes that ``written`` turned into ``text``."""
+    parts = np.frombuffer(text, np.uint8).reshape(-1, 3).astype(np.uint16)
+    return (parts[:, 0] & 0xF) << 12 | (parts[:, 1] & 0x3F) << 6 | parts[:, 2] & 0x3F
+
+
+def parities(codes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """``PARITIES`` bit sets for each line; one edit of a word changes two bits of them at most.
+
+    Each word belongs to one bit, which is set if the line has an odd number of its words.
+    """
+    hashes, filled = mixed(codes.astype(np.uint64)), counts > 0
+    starts = (np.cumsum(counts) - counts)[filled]
+    found = []
+    for part in range(PARITIES):
+        bits = np.where((hashes >> np.uint64(6)) % np.uint64(PARITIES) == part, np.uint64(1) << (hashes & np.uint64(63)), np.uint64(0))
+        sets = np.zeros(len(counts), np.uint64)
+        if len(starts):
+            sets[filled] = np.bitwise_xor.reduceat(bits, starts)
+        found.append(sets.view(np.int64))
+    return found
+
+
+def normalised_lines(text: str | None) -> Iterator[tuple[int, str]]:
+    """(number, line) of the lines with a letter or digit, in lower case, without blanks at the ends."""
+    for number, line in enumerate(text.lower().split("\n") if text else ()):
+        if _HAS_LETTER.search(line):
+            yield number, line.strip(" \t\r")
+
+
+def line_batches(batches: Iterable[pa.RecordBatch], coded: bool) -> Iterator[pa.RecordBatch]:
+    """The lines of (doc_id, text): their document, number and hash and, if ``coded``, codes and parities."""
+    def batch_of(ids: pa.Array, rows: list[int], numbers: list[int], lines: list[str]) -> pa.RecordBatch:
+        hashes = np.array([xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], np.uint64)
+        columns = {"doc_id": ids.take(pa.array(rows, pa.int32())), "line_no": pa.array(numbers, pa.int32()),
+                   "line": pa.array(hashes.view(np.int64))}
+        if coded:
+            codes, counts = word_codes(lines)
+            ends = np.concatenate([[0], np.cumsum(3 * counts)]).astype(np.int32)
+            columns["codes"] = pa.Array.from_buffers(
+                pa.string(), len(lines), [None, pa.py_buffer(ends), pa.py_buffer(written(codes))])
+            columns |= {f"wide{i}": pa.array(sets) for i, sets in enumerate(parities(codes, counts))}
+        return pa.RecordBatch.from_pydict(columns)
+
+    for batch in batches:
+        rows, numbers, lines, size = [], [], [], 0
+        for row, text in enumerate(batch.column(1)):
+            for number, line in normalised_lines(text.as_py()):
+                rows.append(row)
+                numbers.append(number)
+                lines.append(line)
+                size += len(line)
+                if size > BLOCK:
+                    yield batch_of(batch.column(0), rows, numbers, lines)
+                    rows, numbers, lines, size = [], [], [], 0
+        if lines:
+            yield batch_of(batch.column(0), rows, numbers, lines)
+
+
+def _run_keys(codes: np.ndarray, counts: np.ndarray, least_words: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(line number, key) for the ``most`` lowest hashes of the runs of three words of each line."""
+    owner = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(codes))
+    n, word = np.repeat(counts, counts), codes.astype(np.uint64)
+    after = [np.append(word[i:], np.zeros(min(i, len(word)), np.uint64)) for i in range(3)]
+    pair = after[0] | after[1] << np.uint64(16)
+    three, two = (left >= 3) & (n >= least_words), (left >= 2) & (n == 5)
+    # An edit in the middle of five words leaves no run of three.
+    owners = np.concatenate([owner[three], owner[two]])
+    hashes = np.concatenate([mixed((pair | after[2] << np.uint64(32))[three]), mixed(pair[two])])
+    # The line's number above 48 bits of hash: one sort orders the hashes of every line.
+    found = np.unique(owners << np.uint64(48) | hashes >> np.uint64(16))
+    line = (found >> np.uint64(48)).astype(np.int64)
+    starts = np.searchsorted(line, np.arange(len(counts)))
+    low = np.arange(len(found)) - starts[line] < most
+    return line[low], (found[low] & np.uint64((1 << 48) - 1)).astype(np.int64)
+
+
+def key_batches(batches: Iterable[pa.RecordBatch], least_words: int, most: int) -> Iterator[pa.RecordBatch]:
+    """(key, line) from (line, codes as bytes): the keys by which each line is found."""
+    for batch in batches:
+        lines, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+        counts = np.array([len(t) // 3 for t in texts], np.int64)
+        # A part has about a block of words, and few enough lines for 16 bits.
+        part = np.maximum(np.cumsum(counts) // BLOCK, np.arange(len(counts)) >> 15)
+        for start, end in zip(cuts := [0, *(np.flatnonzero(np.diff(part)) + 1)], [*cuts[1:], len(counts)]):
+            codes = read(b"".join(texts[start:end]))
+            owner, keys = _run_keys(codes, counts[start:end], least_words, most)
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "line": pa.array(lines[start:end][owner])})
