@@ -114,12 +114,6 @@ def written(codes: np.ndarray) -> np.ndarray:
     return np.stack([0xE0 | codes >> 12, 0x80 | codes >> 6 & 0x3F, 0x80 | codes & 0x3F], axis=1).astype(np.uint8)
 
 
-def read(text: bytes) -> np.ndarray:
-    """The codes that ``written`` turned into ``text``."""
-    parts = np.frombuffer(text, np.uint8).reshape(-1, 3).astype(np.uint16)
-    return (parts[:, 0] & 0xF) << 12 | (parts[:, 1] & 0x3F) << 6 | parts[:, 2] & 0x3F
-
-
 def parities(codes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """``PARITIES`` bit sets for each line; one edit of a word changes two bits of them at most.
 
@@ -144,33 +138,60 @@ def normalised_lines(text: str | None) -> Iterator[tuple[int, str]]:
             yield number, line.strip(" \t\r")
 
 
-def line_batches(batches: Iterable[pa.RecordBatch], coded: bool) -> Iterator[pa.RecordBatch]:
-    """The lines of (doc_id, text): their document, number and hash and, if ``coded``, codes and parities."""
-    def batch_of(ids: pa.Array, rows: list[int], numbers: list[int], lines: list[str]) -> pa.RecordBatch:
-        hashes = np.array([xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], np.uint64)
-        columns = {"doc_id": ids.take(pa.array(rows, pa.int32())), "line_no": pa.array(numbers, pa.int32()),
-                   "line": pa.array(hashes.view(np.int64))}
-        if coded:
-            codes, counts = word_codes(lines)
-            ends = np.concatenate([[0], np.cumsum(3 * counts)]).astype(np.int32)
-            columns["codes"] = pa.Array.from_buffers(
-                pa.string(), len(lines), [None, pa.py_buffer(ends), pa.py_buffer(written(codes))])
-            columns |= {f"wide{i}": pa.array(sets) for i, sets in enumerate(parities(codes, counts))}
-        return pa.RecordBatch.from_pydict(columns)
+def _hashed(lines: Sequence[str]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], np.uint64).view(np.int64)
 
+
+def line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, line_no, line) from (doc_id, text): every line by its hash."""
     for batch in batches:
-        rows, numbers, lines, size = [], [], [], 0
         for row, text in enumerate(batch.column(1)):
-            for number, line in normalised_lines(text.as_py()):
-                rows.append(row)
-                numbers.append(number)
+            if found := list(normalised_lines(text.as_py())):
+                numbers, lines = zip(*found)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column(0).take(pa.array([row] * len(lines), pa.int32())),
+                    "line_no": pa.array(numbers, pa.int32()), "line": pa.array(_hashed(lines))})
+
+
+def _new_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """(hashes, lines) a block at a time; a line that was among the last million different ones is left out."""
+    seen, lines, size = set(), [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            for _, line in normalised_lines(text.as_py()):
                 lines.append(line)
                 size += len(line)
                 if size > BLOCK:
-                    yield batch_of(batch.column(0), rows, numbers, lines)
-                    rows, numbers, lines, size = [], [], [], 0
-        if lines:
-            yield batch_of(batch.column(0), rows, numbers, lines)
+                    yield from _unseen(lines, seen)
+                    lines, size = [], 0
+    yield from _unseen(lines, seen)
+
+
+def _unseen(lines: list[str], seen: set[int]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    hashes, first = np.unique(_hashed(lines), return_index=True)
+    new = np.array([h not in seen for h in hashes.tolist()], bool)
+    if len(seen) > BLOCK:
+        seen.clear()
+    seen.update(hashes.tolist())
+    if new.any():
+        yield hashes[new], [lines[i] for i in first[new]]
+
+
+def code_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(line, codes) from (text): the word codes of each line, copies of a line mostly once."""
+    for hashes, lines in _new_lines(batches):
+        codes, counts = word_codes(lines)
+        ends = np.concatenate([[0], np.cumsum(3 * counts)]).astype(np.int32)
+        texts = pa.Array.from_buffers(pa.string(), len(lines), [None, pa.py_buffer(ends), pa.py_buffer(written(codes))])
+        yield pa.RecordBatch.from_pydict({"line": pa.array(hashes), "codes": texts})
+
+
+def parity_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(line, n_words, wide0, ...) from (text): sizes and parities, copies of a line mostly once."""
+    for hashes, lines in _new_lines(batches):
+        codes, counts = word_codes(lines)
+        yield pa.RecordBatch.from_pydict({"line": pa.array(hashes), "n_words": pa.array(counts.astype(np.int32))} | {
+            f"wide{i}": pa.array(sets) for i, sets in enumerate(parities(codes, counts))})
 
 
 def _run_keys(codes: np.ndarray, counts: np.ndarray, least_words: int, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,13 +214,12 @@ def _run_keys(codes: np.ndarray, counts: np.ndarray, least_words: int, most: int
 
 
 def key_batches(batches: Iterable[pa.RecordBatch], least_words: int, most: int) -> Iterator[pa.RecordBatch]:
-    """(key, line) from (line, codes as bytes): the keys by which each line is found."""
-    for batch in batches:
-        lines, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-        counts = np.array([len(t) // 3 for t in texts], np.int64)
-        # A part has about a block of words, and few enough lines for 16 bits.
-        part = np.maximum(np.cumsum(counts) // BLOCK, np.arange(len(counts)) >> 15)
-        for start, end in zip(cuts := [0, *(np.flatnonzero(np.diff(part)) + 1)], [*cuts[1:], len(counts)]):
-            codes = read(b"".join(texts[start:end]))
-            owner, keys = _run_keys(codes, counts[start:end], least_words, most)
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "line": pa.array(lines[start:end][owner])})
+    """(key, line) from (text): the keys by which each line is found, copies of a line mostly once."""
+    for hashes, lines in _new_lines(batches):
+        codes, counts = word_codes(lines)
+        ends = np.cumsum(counts)
+        # The numbers of lines that are sorted together fit into 16 bits.
+        for start in range(0, len(lines), 1 << 16):
+            part = slice(start, start + (1 << 16))
+            owner, keys = _run_keys(codes[ends[start] - counts[start]:ends[part][-1]], counts[part], least_words, most)
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "line": pa.array(hashes[part][owner])})
