@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from royalty_mart.plans.facts import fact_payout_from, fact_reservation_from
+from royalty_mart.plans.facts import facts_to_store
 from royalty_mart.plans.loads import FACT_KEYS, MartStore, load_years
 from royalty_mart.plans.staging import build_stg_report_process
 from royalty_mart.schemas import MONEY_SUM
@@ -69,8 +69,9 @@ def reload_changed_years(spark: SparkSession, inputs: Inputs, store: MartStore)
     and its money before and after; loaded years are also added to a history. Other years' files stay as they are. Checksums are
     stored last, so a run that stops midway is repeated by the next.
     """
-    facts = {"fact_payout": (fact_payout_from(inputs), "amount_distributed"),
-             "fact_reservation": (fact_reservation_from(inputs), "reserved_amount")}
+    plans = facts_to_store(inputs)
+    facts = {"fact_payout": (plans["fact_payout"], "amount_distributed"),
+             "fact_reservation": (plans["fact_reservation"], "reserved_amount")}
 
     def money() -> list[dict[int, object]]:
         return [dict(_stored(spark, store.path(name), plan.schema).groupBy("load_year")

@@ -84,3 +84,15 @@ def test_graph_walk_plan_has_no_python(spark, sf0001):
     plan = plan_of(lineage.analogy_chain_roots(spark, sf0001))
     for word in FORBIDDEN:
         assert word not in plan
+
+
+def test_stored_facts_meet_their_processes_without_a_shuffle(spark, sf0001, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        def joins():
+            return {n: plan_of(p).count("BroadcastHashJoin") for n, p in facts.facts_to_store(Inputs(spark, sf0001)).items()}
+        assert joins() == {"fact_payout": 1, "fact_reservation": 1}
+        monkeypatch.setattr(facts, "MOST_SENT", 0)  # a large context is shuffled like any other table
+        assert joins() == {"fact_payout": 0, "fact_reservation": 0}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
