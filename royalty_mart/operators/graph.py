@@ -109,15 +109,16 @@ def lowest_connected(links: DataFrame) -> DataFrame:
 
     Nodes that share a ``via`` are connected. Each round takes the lowest known node
     of every ``via`` and then follows that node to its own lowest, which shortens long
-    chains. Nodes are never compared in pairs, however many share a ``via``.
+    chains. Nodes are never compared in pairs, however many share a ``via``. Every
+    round joins by merging: broadcasts would take all nodes through the driver each time.
     """
     links = materialize(links)
     known = links.select("node", F.col("node").alias("low")).distinct()
     while True:
-        shared = links.join(known, "node").groupBy("via").agg(F.min("low").alias("low"))
-        near = links.join(shared, "via").groupBy("node").agg(F.min("low").alias("near"))
+        shared = links.join(known.hint("merge"), "node").groupBy("via").agg(F.min("low").alias("low"))
+        near = links.join(shared.hint("merge"), "via").groupBy("node").agg(F.min("low").alias("near"))
         beyond = known.select(F.col("node").alias("near"), F.col("low").alias("beyond"))
-        found = materialize(near.join(beyond, "near").join(known, "node").select(
+        found = materialize(near.join(beyond.hint("merge"), "near").join(known.hint("merge"), "node").select(
             "node", F.least("near", "beyond").alias("low"), (F.least("near", "beyond") < F.col("low")).alias("moved")))
         known = found.drop("moved")
         if found.where("moved").isEmpty():

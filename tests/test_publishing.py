@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from builders import money, payout_line, process, report_row, table
 from conftest import rows_of
+from royalty_mart.operators import graph
 from royalty_mart.operators.graph import lowest_connected
 from royalty_mart.plans import loads, reports, tieout
 from royalty_mart.plans.changed_years import reload_changed_years
 from royalty_mart.plans.dimensions import build_dim_work
 from royalty_mart.plans.facts import build_fact_payout, counted, staging_plans
 from royalty_mart.plans.stored_reports import rows_read_per_month
-from royalty_mart.sources.store import interleaved, write_clustered
+from royalty_mart.sources.store import interleaved, materialize, write_clustered
 from royalty_mart.sources.tables import Inputs
 from test_loads import small_inputs, write_inputs
+from test_plans import plan_of
 
 
 def test_a_failed_refresh_leaves_the_former_mart_readable(spark, scratch_dir):
@@ -146,3 +148,10 @@ def test_long_chains_of_shared_references_form_one_group(spark):
                                   "node long, via string")
     low = {r.node: r.low for r in lowest_connected(links).collect()}
     assert low == {**{i: 0 for i in range(60)}, **{100 + i: 100 for i in range(50)}}
+
+
+def test_rounds_over_shared_references_broadcast_nothing(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(graph, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    lowest_connected(spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "node long, via string"))
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
