@@ -136,8 +136,16 @@ def build_share_overallocation(payout_lines: DataFrame) -> DataFrame:
 
 
 def build_duplicate_payout_lines(payout_lines: DataFrame) -> DataFrame:
-    """Lines identical in every column (NULLs equal), with their number of copies."""
-    return (payout_lines.groupBy(*payout_lines.columns)
+    """Lines identical in every column (NULLs equal), with their number of copies.
+
+    Whole lines are only grouped where their hash repeats, so that no task holds
+    all the different lines it reads.
+    """
+    line_hash = F.xxhash64(*payout_lines.columns)
+    repeated = (payout_lines.groupBy(line_hash.alias("line_hash")).agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("line_hash"))
+    return (payout_lines.join(repeated.hint("shuffle_hash"), line_hash == F.col("line_hash"), "left_semi")
+            .groupBy(*payout_lines.columns)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("load_year", F.col("processkey").alias("process_key"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import deduction, payout_line, process, report_row, table
+from test_plans import plan_of
 from royalty_mart.plans.facts import build_fact_payout, staging_plans
 from royalty_mart.plans.quality import (
     build_dropped_payout_lines,
@@ -61,3 +62,11 @@ def test_duplicates_compare_every_column_with_nulls_equal(spark):
     lines = table(spark, "payout_lines", [a, a, dict(a, car=3), payout_line(2, 2017)])
     got = [(r.process_key, r.copies) for r in build_duplicate_payout_lines(lines).collect()]
     assert got == [(1, 2)]
+
+
+def test_whole_lines_are_grouped_only_where_their_hash_repeats(spark):
+    lines = table(spark, "payout_lines", [payout_line(1, 2017), payout_line(1, 2017), payout_line(1, 2017, row=9)])
+    found = build_duplicate_payout_lines(lines)
+    assert [(r.report_row_key, r.copies) for r in found.collect()] == [(1, 2)]
+    whole = next(p for p in plan_of(found).split("\n") if "HashAggregate" in p)
+    assert "LeftSemi" in plan_of(found).split(whole)[1]
