@@ -16,6 +16,7 @@ from royalty_mart.functions import (
 )
 from royalty_mart.operators import drop_superseded, latest_snapshot
 from royalty_mart.plans import dimensions as D
+from royalty_mart.plans.facts import counted
 from royalty_mart.plans.legacy import build_current_legacy_work_refs, build_legacy_fact
 from royalty_mart.plans.members import build_member_identity, build_member_status_labels
 from royalty_mart.plans.staging import build_stg_work_grading
@@ -234,5 +235,5 @@ def test_payout_by_role_joins_spellings_and_marks_unlisted_roles(spark):
         "load_year int, cae_code string, amount_distributed int").withColumn(
         "amount_distributed", F.col("amount_distributed").cast("decimal(18,4)"))
     got = {r.role: (r.in_role_list, int(r.paid), r.lines)
-           for r in build_payout_by_role(fact, D.build_dim_role(spark)).collect()}
+           for r in build_payout_by_role(counted(fact), D.build_dim_role(spark)).collect()}
     assert got == {"CA": (True, 3, 3), "XX": (False, 1, 1), "": (False, 1, 1), None: (False, 1, 1)}
