@@ -3,16 +3,20 @@
 from royalty_mart.operators.relational import (
     conform_schema,
     distinct_list,
+    frequent_keys,
     key_domain,
     remap_key,
+    spread_lookup,
 )
 from royalty_mart.operators.snapshots import drop_superseded, latest_snapshot
 
 __all__ = [
     "conform_schema",
     "distinct_list",
+    "frequent_keys",
     "key_domain",
     "remap_key",
+    "spread_lookup",
     "drop_superseded",
     "latest_snapshot",
 ]

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+from conftest import rows_of
 from pyspark.sql import functions as F
 
-from royalty_mart.operators import conform_schema, distinct_list, key_domain, remap_key
+from royalty_mart.operators import conform_schema, distinct_list, frequent_keys, key_domain, remap_key, spread_lookup
 from royalty_mart.operators.relational import routed_lookup
+from royalty_mart.plans import reports
+from royalty_mart.sources.tables import Inputs
 
 
 def test_routed_lookup_repeated_mapping_rows_multiply_even_when_unused(spark):
@@ -77,3 +81,28 @@ def test_store_round_trips(spark, scratch_dir):
     assert [tuple(r) for r in read_year(spark, yearly, 2017).select("load_year", "k").collect()] \
         == [(2017, 3)]
     assert sorted(r.k for r in read_table(spark, yearly).collect()) == [2, 3]
+
+
+@pytest.mark.parametrize("parts", [0, 30])
+def test_rows_of_a_frequent_key_are_looked_up_in_several_parts(spark, parts):
+    rows = [(1, i) for i in range(1000)] + [(None, i) for i in range(300)] + [(2, 0), (3, 0)]
+    df = spark.createDataFrame(rows, "k bigint, line bigint")
+    # Keys 1 and 2 match twice, and a NULL matches nothing.
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")], "id bigint, label string")
+    frequent = frequent_keys(df.select("k"), 100)
+    assert {tuple(r) for r in frequent.collect()} == {(1, 10), (None, 3)}
+    out = spread_lookup(df, "k", lookup, "id", frequent, "line", parts)
+    plain = df.join(lookup, df["k"] == lookup["id"], "left").drop("id")
+    assert out.columns == plain.columns and rows_of(out) == rows_of(plain)
+
+
+def test_star_export_is_the_same_however_lines_are_dealt(spark, sf0001):
+    from royalty_mart.plans import dimensions as D
+    from royalty_mart.plans.facts import counted_payout_from
+    i = Inputs(spark, sf0001)
+    dims = (D.build_dim_process(i.processes), D.checked_dim_work(i), D.checked_dim_rights_holder(i),
+            D.build_dim_society(i.payout_lines, i.code_lists), D.build_dim_country(i.report_rows, i.code_lists),
+            D.build_dim_production(i.report_rows, i.payout_lines))
+    found = [rows_of(reports.build_payout_star_export(counted_payout_from(i), i.payout_lines, *dims, most=most))
+             for most in (100, 10**9)]
+    assert found[0] and found[0] == found[1]
