@@ -183,6 +183,23 @@ def test_lines_with_a_fifth_of_their_words_replaced_are_found(spark):
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_lines_that_quote_the_same_passage_do_not_all_meet(spark):
+    rng = random.Random(9)
+    # Made up: one passage in many lines that have nothing else in common, and one near copy of such a line.
+    passage = [f"quoted{i}" for i in range(30)]
+    quotes = [passage + [f"w{rng.randrange(10**6)}" for _ in range(30)] for _ in range(300)]
+    docs = docs_of(spark, [" ".join(line) for line in [*quotes, [*quotes[7][:-5], "other", "end"]]])
+    members = lines.block_members(lines.shared_runs(docs), lines.line_texts(docs, lines.shared_runs(docs)))
+    assert lines.split_blocks(members)[2] < len(quotes)
+    assert {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs).collect()} == {301: 8}
+
+
+def test_long_lines_of_few_words_are_found(spark):
+    # Made up.
+    docs = docs_of(spark, ["again " * 300 + "first", "again " * 290 + "last", "one two three four " * 50, "one two three four " * 45])
+    assert {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs).collect()} == {2: 1, 4: 3}
+
+
 @pytest.mark.parametrize("n", [600, 5000])
 def test_words_put_in_front_do_not_shift_a_long_line(spark, n):
     rng = random.Random(n)
