@@ -194,6 +194,15 @@ def test_lines_that_quote_the_same_passage_do_not_all_meet(spark):
     assert {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs).collect()} == {301: 8}
 
 
+def test_lines_that_share_a_single_run_are_left_out_early(spark):
+    # Made up.
+    own = [" ".join(f"{name}{i}" for i in range(9)) for name in "abcd"]
+    docs = docs_of(spark, [f"{own[0]} one shared run {own[1]}", f"{own[2]} one shared run {own[3]}", "x y z u v w", "x y z u v w more"])
+    hashes = {r.doc_id: r.line for r in lines.text_lines(docs).collect()}
+    assert {r.line for r in lines.shared_runs(docs).collect()} == {hashes[3], hashes[4]}
+    assert {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs).collect()} == {4: 3}
+
+
 def test_long_lines_of_few_words_are_found(spark):
     # Made up.
     docs = docs_of(spark, ["again " * 300 + "first", "again " * 290 + "last", "one two three four " * 50, "one two three four " * 45])
